@@ -1,8 +1,15 @@
-"""Table reads and writes on Spark's catalog and file system."""
+"""Table reads and writes on Spark's catalog and file system.
+
+Spark's Parquet tables cannot be updated in place, so every step that changes
+a table returns a new DataFrame, and jobs write their results to new
+locations. Writes replace what a previous run left, so a rerun after a stop
+gives the same tables instead of appending to them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tessera.sources.schemas import TABLES
 
@@ -10,3 +17,41 @@ from tessera.sources.schemas import TABLES
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table (``<data_dir>/<name>.parquet``) with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, replacing an earlier run's output, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a catalog table if it exists, so restaging is repeatable."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def create_staging_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+    """Create an empty, typed catalog table stored at ``path``."""
+    (spark.createDataFrame([], schema).write.mode("overwrite")
+     .option("path", path).format("parquet").saveAsTable(name))
+
+
+def insert_by_name(df: DataFrame, name: str) -> None:
+    """Append ``df`` to table ``name``, matching columns by name and casting to the table's types."""
+    target = df.sparkSession.table(name).schema
+    df.select([df[f.name].cast(f.dataType).alias(f.name) for f in target]).write.insertInto(name)
+
+
+def stage(df: DataFrame, name: str, schema: T.StructType, path: str) -> DataFrame:
+    """Drop, create empty and fill a typed table, then read it back."""
+    spark = df.sparkSession
+    drop_table(spark, name)
+    create_staging_table(spark, name, schema, path)
+    insert_by_name(df, name)
+    return spark.table(name)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as a named view, replacing any earlier one, and read it back."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
