@@ -228,6 +228,20 @@ def weekly_case_growth(deaths: DataFrame) -> DataFrame:
                                      F.nullif(F.col("previous_week_cases"), F.lit(0.0)))))
 
 
+def approx_new_case_percentiles(deaths: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile of reported new cases per country.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per group, so the
+    aggregation is partial per task and never sorts a country's rows.
+    """
+    q = F.percentile_approx("new_cases", [0.5, 0.9], 10000)
+    return (countries(deaths).filter(F.col("new_cases").isNotNull())
+            .groupBy("location")
+            .agg(F.count(F.lit(1)).alias("report_rows"), q.alias("q"))
+            .select("location", "report_rows", F.col("q")[0].alias("cases_p50"),
+                    F.col("q")[1].alias("cases_p90")))
+
+
 # Data-quality reports -------------------------------------------------------
 
 def daily_report_duplicates(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:

@@ -109,6 +109,10 @@ def population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return epidemic.population_revisions(_deaths(spark, data_dir))
 
 
+def approx_new_case_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epidemic.approx_new_case_percentiles(_deaths(spark, data_dir))
+
+
 def vaccination_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return epidemic.vaccination_rows(_vaccinations(spark, data_dir))
 
