@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import epidemic, housing, jobs
+from tessera.plans import epidemic, housing, jobs, modeling
 from tessera.session import output_path
 from tessera.sources.tables import read_table, write_table
 
@@ -295,3 +295,19 @@ def sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.sales_end_to_end(spark, data_dir)["acreage_by_land_class"]
+
+
+def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.case_forecast(_deaths(spark, data_dir))
+
+
+def epidemic_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.epidemic_curve_fit(_deaths(spark, data_dir))
+
+
+def country_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.country_curve_clusters(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+
+
+def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.sale_price_model(_cleaned(spark, data_dir))
