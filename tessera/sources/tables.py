@@ -25,6 +25,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read Parquet at ``path``, or return None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a catalog table if it exists, so restaging is repeatable."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
