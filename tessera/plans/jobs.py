@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tessera.plans import epidemic, housing
 from tessera.session import output_path
-from tessera.sources.tables import publish_view, read_table, stage, write_table
+from tessera.sources.tables import publish_view, read_table, stage, write_named_table
 
 # Typed staging table for the running-vaccination snapshot.
 STAGING_SCHEMA = T.StructType([
@@ -61,7 +61,7 @@ def epidemic_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
         "rolling_vaccinations": epidemic.rolling_vaccinations(deaths, vaccinations),
         "vaccinated_percentage": epidemic.vaccinated_percentage(deaths, vaccinations),
     }
-    results = {name: write_table(df, out(name)) for name, df in reports.items()}
+    results = {name: write_named_table(df, name, out(name)) for name, df in reports.items()}
     results["vaccinated_staged"] = stage_vaccinated(spark, deaths, vaccinations, out("staging"))
     results["vaccinated_view"] = publish_vaccinated_view(deaths, vaccinations)
     return results
@@ -70,7 +70,8 @@ def epidemic_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 def clean_sales(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Clean the raw sale records and write the cleaned table to a new location, read back."""
     sales = read_table(spark, data_dir, "parcel_sales")
-    return write_table(housing.clean(sales), path or output_path(spark, "sales", "clean"))
+    return write_named_table(housing.clean(sales), "clean_sales",
+                             path or output_path(spark, "sales", "clean"))
 
 
 def sales_reports(cleaned: DataFrame, spark: SparkSession) -> dict[str, DataFrame]:
@@ -84,14 +85,26 @@ def sales_reports(cleaned: DataFrame, spark: SparkSession) -> dict[str, DataFram
         "vacancy_counts": housing.vacancy_counts(cleaned),
         "year_built_sales": housing.year_built_sales(cleaned),
     }
-    results = {name: write_table(df, out(name)) for name, df in reports.items()}
-    classed = write_table(housing.add_land_class(cleaned), out("classed"))
+    results = {name: write_named_table(df, name, out(name)) for name, df in reports.items()}
+    classed = store_land_class(cleaned, spark)
     results["add_land_class"] = classed
-    results["acreage_by_land_class"] = write_table(housing.acreage_by_land_class(classed),
-                                                   out("acreage_by_land_class"))
+    results["acreage_by_land_class"] = write_named_table(housing.acreage_by_land_class(classed),
+                                                         "acreage_by_land_class",
+                                                         out("acreage_by_land_class"))
     return results
 
 
+def store_land_class(cleaned: DataFrame, spark: SparkSession) -> DataFrame:
+    """Store the cleaned sales with their land class as table ``sales_land_class``, read back."""
+    return write_named_table(housing.add_land_class(cleaned), "sales_land_class",
+                             output_path(spark, "sales", "sales_land_class"))
+
+
+def quarantine(df: DataFrame, name: str) -> DataFrame:
+    """Write quarantined rows as their own table, read back; the input is left as it is."""
+    return write_named_table(df, name, output_path(df.sparkSession, "quarantine", name))
+
+
 def sales_end_to_end(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Raw sale records to a stored cleaned table and its reports, cleaning once."""
     cleaned = clean_sales(spark, data_dir)

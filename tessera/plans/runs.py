@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import epidemic, housing, jobs, modeling
 from tessera.session import output_path
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table
 
 
 def _deaths(spark, d):
@@ -142,8 +142,8 @@ def daily_report_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsable_death_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(epidemic.unparsable_death_counts(_deaths(spark, data_dir)),
-                       output_path(spark, "quarantine", "unparsable_death_counts"))
+    return jobs.quarantine(epidemic.unparsable_death_counts(_deaths(spark, data_dir)),
+                           "unparsable_death_counts")
 
 
 def vaccinated_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +217,7 @@ def land_use_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(housing.sale_price_anomalies(_sales(spark, data_dir)),
-                       output_path(spark, "quarantine", "sale_price_anomalies"))
+    return jobs.quarantine(housing.sale_price_anomalies(_sales(spark, data_dir)), "sale_price_anomalies")
 
 
 def land_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +245,7 @@ def year_built_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_land_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return housing.add_land_class(_cleaned(spark, data_dir))
+    return jobs.store_land_class(_cleaned(spark, data_dir), spark)
 
 
 def sales_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame:

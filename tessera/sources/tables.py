@@ -25,6 +25,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` at ``path`` as catalog table ``name``, replacing an earlier run's table, and read it back."""
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """Read Parquet at ``path``, or return None when nothing has been written there yet."""
     from pyspark.errors import AnalysisException
