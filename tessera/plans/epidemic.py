@@ -315,32 +315,45 @@ def vaccination_coverage_by_continent(deaths: DataFrame, vaccinations: DataFrame
 
 # Running vaccination totals -------------------------------------------------
 
+def _first_within(counts: DataFrame, order: list[str], n: int) -> DataFrame:
+    """Rows of ``counts`` (one per distinct ``order`` key, with ``_pairs`` >= 1) holding the first ``n`` pairs.
+
+    Each key holds at least one pair, so the first ``n`` keys suffice; their
+    running pair counts are taken over at most ``n`` rows.
+    """
+    first = counts.orderBy(*order).limit(n)
+    before = F.sum("_pairs").over(Window.orderBy(*order)
+                                  .rowsBetween(Window.unboundedPreceding, 0)) - F.col("_pairs")
+    return first.withColumn("_before", before).filter(F.col("_before") < n).drop("_before")
+
+
 def _first_code_pairs(deaths: DataFrame, vaccinations: DataFrame, n: int,
                       keep_countries: bool, keep_vaccinated: bool) -> DataFrame:
     """The first ``n`` rows of the area-code pairing of both tables, with a running sum.
 
     Pairing every deaths row with every vaccinations row of its area code is
     quadratic per area, so the full pairing is never built. The running sum
-    only depends on (location, date): it is computed from per-code vaccination
-    sums joined to the deaths rows. The first ``n`` output rows can only come
-    from the first (location, date) groups whose pair counts reach ``n``; only
-    those groups' rows (at most ``n`` groups, so a bounded broadcast) are
-    paired and sorted.
+    only depends on (location, date); it is computed from per-code vaccination
+    sums joined to the deaths rows. The first ``n`` output rows come from the
+    first locations (in name order) whose pair counts reach ``n``, and within
+    them from the first days whose pair counts reach ``n``. Each selection is
+    a top-``n`` over a table with one row per location, or per day of at most
+    ``n`` locations, so every sort, gather and broadcast is bounded by ``n``.
     """
     d = countries(deaths) if keep_countries else deaths
     v = vaccinations.filter(F.col("new_vaccinations").isNotNull()) if keep_vaccinated else vaccinations
     per_code = v.groupBy("iso_code").agg(F.count(F.lit(1)).alias("_pairs"),
                                          F.sum("new_vaccinations").alias("_vsum"))
-    groups = (d.select("iso_code", "location", "date").join(per_code, "iso_code")
+    keyed = d.select("iso_code", "location", "date").join(per_code, "iso_code")
+    per_location = keyed.groupBy("location").agg(F.sum("_pairs").alias("_pairs"))
+    locations = F.broadcast(_first_within(per_location, ["location"], n).select("location"))
+    groups = (keyed.join(locations, "location")
               .groupBy("location", "date")
               .agg(F.sum("_pairs").alias("_pairs"), F.sum("_vsum").alias("_day_sum")))
     cumulative = F.sum("_day_sum").over(Window.partitionBy("location").orderBy("date"))
     groups = groups.withColumn("cumulative_vaccinations", cumulative)
-    first = groups.orderBy("location", "date").limit(n)
-    before = F.sum("_pairs").over(Window.orderBy("location", "date")
-                                  .rowsBetween(Window.unboundedPreceding, 0)) - F.col("_pairs")
-    first = (first.withColumn("_before", before).filter(F.col("_before") < n)
-             .select("location", "date", "cumulative_vaccinations"))
+    first = _first_within(groups, ["location", "date"], n).select(
+        "location", "date", "cumulative_vaccinations")
     pairs = (d.select("iso_code", "continent", "location", "date", "population", "total_deaths")
              .join(F.broadcast(first), ["location", "date"])
              .join(v.select("iso_code", "new_vaccinations", "total_vaccinations"), "iso_code"))
