@@ -89,23 +89,27 @@ def _read_result(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: bool = True,
-                      city_counts: bool = False) -> DataFrame:
+                      city_counts: bool = False, buckets: int = BUCKETS) -> DataFrame:
     """Merge arriving sale records into a cleaned table at ``<work>/cleaned``.
 
     With ``city_counts``, also keep ``<work>/city_counts/batch_id=<id>``: the
     sales per property city of the cleaned table after each batch, updated by
     subtracting the touched buckets' old counts and adding their new ones.
-    Returns the cleaned table.
+    Returns the cleaned table. A batch rewrites only the buckets it touches,
+    so ``buckets`` should grow with the table: with many buckets relative to
+    the parcels in one batch, a batch rewrites a small share of the table.
+    The bucket count is fixed for the life of a ``work`` folder.
     """
     received, cleaned_path, counts_path = f"{work}/received", f"{work}/cleaned", f"{work}/city_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = record_batch(batch.withColumn(BUCKET, bucket_of(sale_group_key())), batch_id, received)
+        touched = record_batch(batch.withColumn(BUCKET, bucket_of(sale_group_key(), buckets)),
+                               batch_id, received)
         if not touched:
             return
         rows = received_rows(spark, received, PARCEL_SALES, touched)
         fresh = (housing.clean(rows.drop(BUCKET))
-                 .withColumn(BUCKET, bucket_of(sale_group_key())))
+                 .withColumn(BUCKET, bucket_of(sale_group_key(), buckets)))
         if city_counts:
             old = _old_bucket_rows(spark, cleaned_path, touched)
             delta = _count_delta(old, fresh)
@@ -163,7 +167,8 @@ def latest_city_counts(spark: SparkSession, work: str) -> DataFrame:
 
 
 def run_rolling_vaccinations(spark: SparkSession, deaths_dir: str, vaccinations_dir: str,
-                             work: str, once: bool = True, files_per_batch: int = 1) -> DataFrame:
+                             work: str, once: bool = True, files_per_batch: int = 1,
+                             buckets: int = BUCKETS) -> DataFrame:
     """Keep the date-joined running vaccination totals current as both report streams arrive.
 
     Rows are bucketed by area code, so the reports of one area, its pairs and
@@ -177,7 +182,7 @@ def run_rolling_vaccinations(spark: SparkSession, deaths_dir: str, vaccinations_
          .parquet(deaths_dir).select(*d_cols).withColumn("_src", F.lit("d")))
     v = (spark.readStream.schema(EPI_VACCINATIONS).option("maxFilesPerTrigger", files_per_batch)
          .parquet(vaccinations_dir).select(*v_cols).withColumn("_src", F.lit("v")))
-    both = d.unionByName(v, allowMissingColumns=True).withColumn(BUCKET, bucket_of(F.col("iso_code")))
+    both = d.unionByName(v, allowMissingColumns=True).withColumn(BUCKET, bucket_of(F.col("iso_code"), buckets))
     received, result_path = f"{work}/received", f"{work}/result"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
