@@ -7,6 +7,8 @@ stop gives the same tables rather than appending to them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,6 +29,18 @@ STAGING_TABLE = "percent_population_vaccinated"
 VIEW_NAME = "percent_population_vaccinated_view"
 
 
+def write_reports(reports: dict[str, DataFrame], out, parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent reports as named tables, submitting up to ``parallel`` Spark jobs at once.
+
+    The reports share no intermediate results, so their jobs can run side by
+    side and fill the cluster while any one of them is in a narrow stage.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(write_named_table, df, name, out(name))
+                   for name, df in reports.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def stage_vaccinated(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame,
                      path: str, name: str = STAGING_TABLE) -> DataFrame:
     """Stage the first 100 unfiltered running-vaccination rows in a typed table, read back with a share."""
@@ -61,7 +75,7 @@ def epidemic_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
         "rolling_vaccinations": epidemic.rolling_vaccinations(deaths, vaccinations),
         "vaccinated_percentage": epidemic.vaccinated_percentage(deaths, vaccinations),
     }
-    results = {name: write_named_table(df, name, out(name)) for name, df in reports.items()}
+    results = write_reports(reports, out)
     results["vaccinated_staged"] = stage_vaccinated(spark, deaths, vaccinations, out("staging"))
     results["vaccinated_view"] = publish_vaccinated_view(deaths, vaccinations)
     return results
@@ -85,7 +99,7 @@ def sales_reports(cleaned: DataFrame, spark: SparkSession) -> dict[str, DataFram
         "vacancy_counts": housing.vacancy_counts(cleaned),
         "year_built_sales": housing.year_built_sales(cleaned),
     }
-    results = {name: write_named_table(df, name, out(name)) for name, df in reports.items()}
+    results = write_reports(reports, out)
     classed = store_land_class(cleaned, spark)
     results["add_land_class"] = classed
     results["acreage_by_land_class"] = write_named_table(housing.acreage_by_land_class(classed),
