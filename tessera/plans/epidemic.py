@@ -242,6 +242,40 @@ def approx_new_case_percentiles(deaths: DataFrame) -> DataFrame:
                     F.col("q")[1].alias("cases_p90")))
 
 
+def testing_positivity_by_month(vaccinations: DataFrame) -> DataFrame:
+    """Tests and test positivity per continent and calendar month.
+
+    weighted_positive_rate weights each report's positive rate by its tests,
+    over reports that carry both; mean_positive_rate is the plain mean.
+    """
+    both = F.col("new_tests").isNotNull() & F.col("positive_rate").isNotNull()
+    monthly = (vaccinations.filter(F.col("continent").isNotNull())
+               .groupBy("continent", month_start("date").alias("month"))
+               .agg(F.sum("new_tests").alias("tests_sum"),
+                    F.count("positive_rate").alias("rate_reports"),
+                    F.avg("positive_rate").alias("mean_positive_rate"),
+                    F.sum(F.when(both, F.col("new_tests") * F.col("positive_rate"))).alias("_pos"),
+                    F.sum(F.when(both, F.col("new_tests"))).alias("_tests")))
+    return monthly.select("continent", "month", "tests_sum", "rate_reports", "mean_positive_rate",
+                          F.try_divide(F.col("_pos"), F.nullif(F.col("_tests"), F.lit(0.0)))
+                          .alias("weighted_positive_rate"))
+
+
+def hospital_load_peaks(deaths: DataFrame) -> DataFrame:
+    """Peak intensive-care and hospital patients per country, absolute and per million people."""
+    icu_first = F.when(F.col("icu_patients").isNotNull(),
+                       F.struct((-F.col("icu_patients")).alias("neg"), F.col("date").alias("date")))
+    per_million = lambda c: F.max(_share(F.col(c), F.col("population"))) * 1_000_000
+    peaks = (countries(deaths).groupBy("location")
+             .agg(F.max("icu_patients").alias("peak_icu_patients"),
+                  F.min(icu_first).alias("_icu"),
+                  F.max("hosp_patients").alias("peak_hosp_patients"),
+                  per_million("icu_patients").alias("icu_per_million"),
+                  per_million("hosp_patients").alias("hosp_per_million")))
+    return peaks.select("location", "peak_icu_patients", F.col("_icu.date").alias("peak_icu_date"),
+                        "peak_hosp_patients", "icu_per_million", "hosp_per_million")
+
+
 # Data-quality reports -------------------------------------------------------
 
 def daily_report_duplicates(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:

@@ -308,3 +308,23 @@ def approx_distinct_parcels(cleaned: DataFrame) -> DataFrame:
     return (cleaned.groupBy(F.col("property_split_city").alias("city"))
             .agg(F.count(F.lit(1)).alias("sale_count"),
                  F.approx_count_distinct("parcel_id", 0.01).alias("distinct_parcels")))
+
+
+def owner_occupied_share(cleaned: DataFrame) -> DataFrame:
+    """Share of sales whose owner's mailing street is the property's street, per city and year sold.
+
+    Streets compare with spaces trimmed and letter case ignored; the share is
+    over sales whose owner street is known.
+    """
+    owner = F.upper(F.trim(F.col("owner_split_address")))
+    prop = F.upper(F.trim(F.col("property_split_address")))
+    known = F.col("owner_split_address").isNotNull()
+    counts = (cleaned.groupBy(F.col("property_split_city").alias("city"),
+                              F.year("sale_date_converted").alias("year_sold"))
+              .agg(F.count(F.lit(1)).alias("sale_count"),
+                   F.count(F.when(known, F.lit(1))).alias("owner_street_known"),
+                   F.count(F.when(known & (owner == prop), F.lit(1))).alias("owner_occupied")))
+    return counts.withColumn("owner_occupied_percentage",
+                             F.try_divide(F.col("owner_occupied").cast("double"),
+                                          F.nullif(F.col("owner_street_known"), F.lit(0)).cast("double"))
+                             * 100)

@@ -310,3 +310,15 @@ def country_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.sale_price_model(_cleaned(spark, data_dir))
+
+
+def testing_positivity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epidemic.testing_positivity_by_month(_vaccinations(spark, data_dir))
+
+
+def hospital_load_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epidemic.hospital_load_peaks(_deaths(spark, data_dir))
+
+
+def owner_occupied_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return housing.owner_occupied_share(_cleaned(spark, data_dir))
