@@ -12,21 +12,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_from_group(df: DataFrame, key: str, col: str) -> DataFrame:
-    """Fill NULL ``col`` with the smallest non-NULL ``col`` among rows of the same non-NULL ``key``.
+def group_minimum(df: DataFrame, key: str, col: str, out: str = "_fill") -> DataFrame:
+    """The smallest non-NULL ``col`` per non-NULL ``key``, aggregated map-side before the shuffle."""
+    return (df.filter(F.col(col).isNotNull() & F.col(key).isNotNull())
+            .groupBy(key).agg(F.min(col).alias(out)))
+
+
+def fill_from(df: DataFrame, donors: DataFrame, key: str, col: str) -> DataFrame:
+    """Fill NULL ``col`` on rows with a non-NULL ``key`` from ``donors`` (``key``, ``_fill``).
 
-    The smallest value per key is aggregated map-side first, so a key holding
-    a large share of the rows costs one row per task in the shuffle. Only the
-    rows that need a value are joined; the others pass straight through.
+    Only the rows that need a value are joined; the others pass straight
+    through, so a key with many rows costs nothing unless its rows lack a value.
     """
     needs = F.col(col).isNull() & F.col(key).isNotNull()
-    donors = (df.filter(F.col(col).isNotNull() & F.col(key).isNotNull())
-              .groupBy(key).agg(F.min(col).alias("_fill")))
-    filled = (df.filter(needs).join(donors, key, "left")
+    filled = (df.filter(needs).join(donors.select(key, "_fill"), key, "left")
               .withColumn(col, F.col("_fill")).select(*df.columns))
     return df.filter(~needs).unionByName(filled)
 
 
+def fill_from_group(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Fill NULL ``col`` with the smallest non-NULL ``col`` among rows of the same non-NULL ``key``."""
+    return fill_from(df, group_minimum(df, key, col), key, col)
+
+
 def split_first(c: Column, sep: str) -> tuple[Column, Column]:
     """(text before the first ``sep``, text after it) of ``c``, nothing trimmed.
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import midnight
 from tessera.operators.analysis import band, classify, value_counts
-from tessera.operators.cleaning import (fill_from_group, keep_first, part_from_right, recode,
-                                        removed_by_keep_first, split_first)
+from tessera.operators.cleaning import (fill_from, fill_from_group, keep_first, part_from_right,
+                                        recode, removed_by_keep_first, split_first)
 
 # Columns that make two sale records the same sale.
 DUPLICATE_KEYS = ["parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"]
@@ -93,6 +93,17 @@ def drop_raw_columns(sales: DataFrame) -> DataFrame:
     return sales.drop(*RAW_COLUMNS)
 
 
+def clean_with_addresses(sales: DataFrame, smallest_addresses: DataFrame) -> DataFrame:
+    """The whole cleaning, taking each parcel's smallest known address from ``smallest_addresses``.
+
+    ``smallest_addresses`` has ``parcel_id`` and ``_fill``; an incremental job
+    keeps it across batches instead of recomputing it from every record.
+    """
+    filled = fill_from(standardize_sale_date(sales), smallest_addresses, "parcel_id", "property_address")
+    return (filled.transform(split_property_address).transform(split_owner_address)
+            .transform(normalize_vacancy).transform(deduplicate_sales).transform(drop_raw_columns))
+
+
 def before_recoding(sales: DataFrame) -> DataFrame:
     """The cleaning steps up to and including the owner-address split."""
     return (sales.transform(standardize_sale_date).transform(fill_missing_address)

@@ -43,13 +43,22 @@ def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def sale_group_key() -> Column:
-    """The key that decides a sale's cleaned form: its parcel, or its deed when the parcel is unknown.
+PARCEL_BUCKET = "_parcel_bucket"
 
-    Filling looks only at records of the same parcel, and duplicates agree on
-    parcel and deed, so records that can affect each other share this key.
+
+def sale_bucket_key() -> Column:
+    """What every record of one sale shares, whether or not its address is filled.
+
+    Duplicates agree on parcel, price, sale day and deed (and on the address,
+    which the fill may supply), so the records of one duplicate group share
+    this key. A parcel with many sales spreads over many buckets, since its
+    sales differ in price, day and deed. Zero prices are normalised so that
+    -0.0 and 0.0, which compare equal, hash alike.
     """
-    return F.coalesce(F.col("parcel_id"), F.concat(F.lit("\u0000"), F.col("legal_reference")))
+    price = F.when(F.col("sale_price") == 0, F.lit(0.0)).otherwise(F.col("sale_price"))
+    return F.concat_ws("\u0001", F.col("parcel_id"), price.cast("string"),
+                       F.to_date("sale_date").cast("string"), F.col("legal_reference"),
+                       F.col("parcel_id").isNull().cast("string"))
 
 
 def record_batch(batch: DataFrame, batch_id: int, received_path: str) -> list[int]:
@@ -64,10 +73,15 @@ def received_rows(spark: SparkSession, received_path: str, schema, buckets: list
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema], BUCKET)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the ``column`` partitions present in ``df`` at ``path``; other partitions stay as they are."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
 def replace_buckets(df: DataFrame, result_path: str) -> None:
     """Replace the buckets present in ``df`` at ``result_path``; other buckets stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(result_path))
+    replace_partitions(df, result_path, BUCKET)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -92,27 +106,68 @@ def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: boo
                       city_counts: bool = False, buckets: int = BUCKETS) -> DataFrame:
     """Merge arriving sale records into a cleaned table at ``<work>/cleaned``.
 
-    With ``city_counts``, also keep ``<work>/city_counts/batch_id=<id>``: the
-    sales per property city of the cleaned table after each batch, updated by
-    subtracting the touched buckets' old counts and adding their new ones.
-    Returns the cleaned table. A batch rewrites only the buckets it touches,
-    so ``buckets`` should grow with the table: with many buckets relative to
-    the parcels in one batch, a batch rewrites a small share of the table.
-    The bucket count is fixed for the life of a ``work`` folder.
+    Besides the received records, the job keeps two small tables, both
+    partitioned by a hash bucket of the parcel so a batch reads and rewrites
+    only the parcels it names:
+
+    * ``parcel_min``: each parcel's smallest known address, the value the
+      fill gives its address-less records;
+    * ``unfilled``: the (parcel, bucket) of every address-less record, so a
+      parcel whose smallest address changes reopens only the buckets holding
+      its address-less records.
+
+    A batch recomputes the buckets of its own records and the reopened
+    buckets. With ``city_counts``, ``<work>/city_counts/batch_id=<id>`` also
+    holds the sales per property city after each batch, updated by the touched
+    buckets' new counts minus their old ones. Returns the cleaned table. A
+    batch rewrites only the buckets it touches, so ``buckets`` should grow
+    with the table; it is fixed for the life of a ``work`` folder.
     """
-    received, cleaned_path, counts_path = f"{work}/received", f"{work}/cleaned", f"{work}/city_counts"
+    received, cleaned_path = f"{work}/received", f"{work}/cleaned"
+    mins_path, unfilled_path, counts_path = f"{work}/parcel_min", f"{work}/unfilled", f"{work}/city_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = record_batch(batch.withColumn(BUCKET, bucket_of(sale_group_key(), buckets)),
-                               batch_id, received)
+        batch = batch.withColumns({BUCKET: bucket_of(sale_bucket_key(), buckets),
+                                   PARCEL_BUCKET: bucket_of(F.col("parcel_id"), buckets)})
+        touched = record_batch(batch.drop(PARCEL_BUCKET), batch_id, received)
         if not touched:
             return
+        named = batch.filter(F.col("parcel_id").isNotNull())
+        parcel_buckets = sorted(r[0] for r in named.select(PARCEL_BUCKET).distinct().collect())
+        # Record the batch's address-less records, then find parcels whose smallest address changes.
+        (named.filter(F.col("property_address").isNull()).select("parcel_id", BUCKET, PARCEL_BUCKET)
+         .write.mode("overwrite").partitionBy(PARCEL_BUCKET)
+         .parquet(f"{unfilled_path}/batch_id={batch_id}"))
+        old_mins = read_if_exists(spark, mins_path)
+        arriving = named.filter(F.col("property_address").isNotNull()).select(
+            "parcel_id", F.col("property_address").alias("_fill"), PARCEL_BUCKET)
+        if old_mins is not None:
+            old_mins = old_mins.filter(F.col(PARCEL_BUCKET).isin(parcel_buckets))
+            arriving = arriving.unionByName(old_mins)
+        new_mins = (arriving.groupBy("parcel_id", PARCEL_BUCKET).agg(F.min("_fill").alias("_fill"))
+                    .checkpoint(eager=True))
+        changed = new_mins
+        if old_mins is not None:
+            changed = (new_mins.join(old_mins.select("parcel_id", F.col("_fill").alias("_old")),
+                                     "parcel_id", "left")
+                       .filter(F.col("_old").isNull() | (F.col("_old") != F.col("_fill"))))
+        unfilled = read_if_exists(spark, unfilled_path)
+        reopened = [] if unfilled is None else [
+            r[0] for r in unfilled.filter(F.col(PARCEL_BUCKET).isin(parcel_buckets))
+            .join(changed.select("parcel_id"), "parcel_id").select(BUCKET).distinct().collect()]
+        touched = sorted(set(touched) | set(reopened))
+        replace_partitions(new_mins, mins_path, PARCEL_BUCKET)
         rows = received_rows(spark, received, PARCEL_SALES, touched)
-        fresh = (housing.clean(rows.drop(BUCKET))
-                 .withColumn(BUCKET, bucket_of(sale_group_key(), buckets)))
+        their_buckets = sorted(r[0] for r in rows.filter(F.col("parcel_id").isNotNull())
+                               .select(bucket_of(F.col("parcel_id"), buckets)).distinct().collect())
+        mins = read_if_exists(spark, mins_path)
+        if mins is None:
+            mins = spark.createDataFrame([], "parcel_id string, _fill string")
+        mins = mins.filter(F.col(PARCEL_BUCKET).isin(their_buckets)) if PARCEL_BUCKET in mins.columns else mins
+        # Cleaning passes unknown columns through, so each record keeps its bucket.
+        fresh = housing.clean_with_addresses(rows, mins)
         if city_counts:
-            old = _old_bucket_rows(spark, cleaned_path, touched)
-            delta = _count_delta(old, fresh)
+            delta = _count_delta(_old_bucket_rows(spark, cleaned_path, touched), fresh)
         replace_buckets(fresh, cleaned_path)
         if city_counts:
             _apply_count_delta(spark, counts_path, batch_id, delta)
