@@ -3,10 +3,14 @@
 Both jobs keep their per-key totals in Structured Streaming state, stored in
 the query's checkpoint, so a restart resumes from the last committed batch
 with no row lost or counted twice. No watermark is set: a report that arrives
-after its day or week has passed still amends that row. Each micro-batch
-replaces the published table with the current totals; the state, and so
-the table, holds one row per key (per date, or per area and week), not per
-report.
+after its day or week has passed still amends that row. The state holds one
+row per key (per date, or per area and week), not per report.
+
+Each micro-batch emits only the keys whose totals changed (update mode).
+The published table is partitioned by a hash bucket of the key; a batch
+replaces just the buckets of its changed keys, keeping their other rows.
+Re-applying a batch after a stop writes the same totals again, so a restart
+neither loses nor doubles anything.
 """
 
 from __future__ import annotations
@@ -16,6 +20,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import percentage, text_to_int
 from tessera.sources.schemas import EPI_DEATHS
+from tessera.sources.tables import read_if_exists
+
+BUCKETS = 64
+BUCKET = "_bucket"
 
 
 def read_reports(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -24,15 +32,30 @@ def read_reports(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
             .parquet(source_dir))
 
 
-def _publish(output_path: str):
+def _merge_changed(keys: list[str], output_path: str, buckets: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        spark = batch.sparkSession
+        changed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+        changed = changed.checkpoint(eager=True)
+        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        merged = changed
+        old = read_if_exists(spark, output_path)
+        if old is not None:
+            kept = (old.filter(F.col(BUCKET).isin(touched))
+                    .join(changed.select(*keys), keys, "left_anti"))
+            # Materialise before the buckets being read are replaced.
+            merged = kept.unionByName(changed).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(output_path))
     return write
 
 
-def _run(totals: DataFrame, checkpoint: str, output_path: str, once: bool) -> None:
-    writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_publish(output_path)))
+def _run(totals: DataFrame, keys: list[str], checkpoint: str, output_path: str, once: bool,
+         buckets: int = BUCKETS) -> None:
+    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_merge_changed(keys, output_path, buckets)))
     query = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
         query.awaitTermination()
@@ -63,12 +86,14 @@ def weekly_location_totals_stream(reports: DataFrame) -> DataFrame:
 def run_global_daily_totals(spark: SparkSession, source_dir: str, checkpoint: str,
                             output_path: str, once: bool = True) -> DataFrame:
     """Keep the worldwide daily totals at ``output_path`` current; with ``once``, process what has arrived."""
-    _run(global_daily_totals_stream(read_reports(spark, source_dir)), checkpoint, output_path, once)
-    return spark.read.parquet(output_path)
+    _run(global_daily_totals_stream(read_reports(spark, source_dir)), ["date"], checkpoint,
+         output_path, once)
+    return spark.read.parquet(output_path).drop(BUCKET)
 
 
 def run_weekly_location_totals(spark: SparkSession, source_dir: str, checkpoint: str,
                                output_path: str, once: bool = True) -> DataFrame:
     """Keep the weekly per-area totals at ``output_path`` current; with ``once``, process what has arrived."""
-    _run(weekly_location_totals_stream(read_reports(spark, source_dir)), checkpoint, output_path, once)
-    return spark.read.parquet(output_path)
+    _run(weekly_location_totals_stream(read_reports(spark, source_dir)), ["iso_code", "week_start"],
+         checkpoint, output_path, once)
+    return spark.read.parquet(output_path).drop(BUCKET)
