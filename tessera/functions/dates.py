@@ -24,3 +24,8 @@ def midnight(ts: str) -> Column:
 def day_number(ts: str) -> Column:
     """Days since 1970-01-01, for calendar-day window frames."""
     return F.unix_date(F.to_date(F.col(ts)))
+
+
+def text_to_date(c: str, formats: tuple[str, ...] = ("yyyy-MM-dd", "MMMM d, yyyy", "M/d/yyyy")) -> Column:
+    """A date read from text in the first of ``formats`` that fits; NULL when none does."""
+    return F.coalesce(*[F.try_to_date(F.col(c), f) for f in formats])

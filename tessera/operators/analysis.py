@@ -31,6 +31,12 @@ def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, ou
     return df.join(totals, on=[*keys, order], how="inner")
 
 
+def order_by_position(df: DataFrame, *positions: int) -> DataFrame:
+    """Sort by 1-based column positions; a negative position sorts that column descending."""
+    cols = [F.col(df.columns[abs(p) - 1]) for p in positions]
+    return df.orderBy(*[c.desc() if p < 0 else c for c, p in zip(cols, positions)])
+
+
 def value_counts(df: DataFrame, col: str, out_value: str, out_count: str) -> DataFrame:
     """One row per distinct value of ``col`` (NULL one group) with its count of non-NULL values."""
     return df.groupBy(F.col(col).alias(out_value)).agg(F.count(col).alias(out_count))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import day_number, month_start, week_start
 from tessera.functions.numbers import percentage, text_to_double, text_to_int
-from tessera.operators.analysis import running_total
+from tessera.operators.analysis import order_by_position, running_total
 
 # Output columns of the running-vaccination reports, in order; also their sort order.
 ROLLING = ["continent", "location", "date", "population", "total_deaths",
@@ -38,12 +38,12 @@ def with_death_counts(deaths: DataFrame) -> DataFrame:
 
 def country_rows(deaths: DataFrame) -> DataFrame:
     """Every country-level report with all its columns, ordered by area code."""
-    return countries(deaths).orderBy("iso_code")
+    return order_by_position(countries(deaths), 1)
 
 
 def vaccination_rows(vaccinations: DataFrame) -> DataFrame:
     """Every testing and vaccination report, ordered by location and date."""
-    return vaccinations.orderBy("location", "date")
+    return order_by_position(vaccinations, 3, 4)
 
 
 def case_timeline(deaths: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import midnight
 from tessera.operators.analysis import band, classify, value_counts
+from tessera.operators.mutations import drop_columns
 from tessera.operators.cleaning import (fill_from, fill_from_group, keep_first, part_from_right,
                                         recode, removed_by_keep_first, split_first)
 
@@ -87,10 +88,7 @@ def deduplicate_sales(sales: DataFrame) -> DataFrame:
 
 def drop_raw_columns(sales: DataFrame) -> DataFrame:
     """Drop the raw address, tax district and sale timestamp columns."""
-    missing = [c for c in RAW_COLUMNS if c not in sales.columns]
-    if missing:
-        raise ValueError(f"columns not found: {missing}")
-    return sales.drop(*RAW_COLUMNS)
+    return drop_columns(sales, RAW_COLUMNS)
 
 
 def clean_with_addresses(sales: DataFrame, smallest_addresses: DataFrame) -> DataFrame:

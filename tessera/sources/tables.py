@@ -8,6 +8,8 @@ gives the same tables instead of appending to them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,6 +21,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def snake_case(name: str) -> str:
+    """A column name trimmed, lower-cased, and with non-alphanumeric runs and case breaks as ``_``."""
+    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
+    return re.sub(r"[^0-9a-zA-Z]+", "_", s).strip("_").lower()
+
+
+def normalize_names(df: DataFrame) -> DataFrame:
+    """Rename every column to snake_case (``[UniqueID ]`` becomes ``unique_id``), failing on collisions."""
+    names = [snake_case(c) for c in df.columns]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"columns collide after normalising: {clashes}")
+    return df.toDF(*names)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing an earlier run's output, and read it back."""
     df.write.mode("overwrite").parquet(path)
