@@ -1,8 +1,9 @@
 """Whole jobs: read the raw tables, run a workload, and store its named results.
 
 Results go below the session's shared work folder (see ``tessera.session``);
-each write replaces the previous run's output, so rerunning a job after a
-stop gives the same tables rather than appending to them.
+each run writes new folders and re-points the named tables at them, so
+rerunning a job after a stop gives the same tables rather than appending to
+them, and removes nothing an earlier run wrote.
 """
 
 from __future__ import annotations
@@ -44,10 +45,10 @@ def write_reports(reports: dict[str, DataFrame], out, parallel: int = 4) -> dict
 
 
 def stage_vaccinated(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame,
-                     path: str, name: str = STAGING_TABLE) -> DataFrame:
+                     root: str, name: str = STAGING_TABLE) -> DataFrame:
     """Stage the first 100 unfiltered running-vaccination rows in a typed table, read back with a share."""
     rows = epidemic.vaccinated_staged_rows(deaths, vaccinations)
-    stored = stage(rows, name, STAGING_SCHEMA, path)
+    stored = stage(rows, name, STAGING_SCHEMA, root)
     return stored.withColumn("vaccinated_percentage",
                              percentage(F.col("cumulative_vaccinations"), F.col("population")))
 
@@ -81,11 +82,11 @@ def epidemic_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     return results
 
 
-def clean_sales(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Clean the raw sale records and write the cleaned table to a new location, read back."""
+def clean_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Clean the raw sale records and write the cleaned table to a new folder below ``root``, read back."""
     sales = read_table(spark, data_dir, "parcel_sales")
     return write_named_table(housing.clean(sales), "clean_sales",
-                             path or output_path(spark, "sales", "clean"))
+                             root or output_path(spark, "sales", "clean"))
 
 
 def sales_reports(cleaned: DataFrame, spark: SparkSession) -> dict[str, DataFrame]:

@@ -2,13 +2,16 @@
 
 Spark's Parquet tables cannot be updated in place, so every step that changes
 a table returns a new DataFrame, and jobs write their results to new
-locations. Writes replace what a previous run left, so a rerun after a stop
-gives the same tables instead of appending to them.
+locations. Each run writes its own folder and re-points the table's name at
+it, so a rerun after a stop gives the same named tables instead of appending
+to them, and no earlier files are removed.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,17 +39,30 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier run's output, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def fresh_location(root: str) -> str:
+    """A new folder below ``root`` for one run's copy of a table; earlier runs' folders are left alone."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Write ``df`` at ``path`` as catalog table ``name``, replacing an earlier run's table, and read it back."""
+def write_table(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder below ``root`` and read it back."""
+    location = fresh_location(root)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def write_named_table(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Write ``df`` in a new folder below ``root`` and point catalog table ``name`` at it.
+
+    A rerun writes a new folder and re-points the name, so the named table
+    holds exactly the new rows; dropping the old name removes no files.
+    """
     spark = df.sparkSession
+    location = fresh_location(root)
+    df.write.parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
 
 
@@ -67,9 +83,8 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def create_staging_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
-    """Create an empty, typed catalog table stored at ``path``."""
-    (spark.createDataFrame([], schema).write.mode("overwrite")
-     .option("path", path).format("parquet").saveAsTable(name))
+    """Create an empty, typed catalog table stored at ``path`` (a folder not yet written)."""
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def insert_by_name(df: DataFrame, name: str) -> None:
@@ -78,11 +93,11 @@ def insert_by_name(df: DataFrame, name: str) -> None:
     df.select([df[f.name].cast(f.dataType).alias(f.name) for f in target]).write.insertInto(name)
 
 
-def stage(df: DataFrame, name: str, schema: T.StructType, path: str) -> DataFrame:
-    """Drop, create empty and fill a typed table, then read it back."""
+def stage(df: DataFrame, name: str, schema: T.StructType, root: str) -> DataFrame:
+    """Drop, create empty (in a new folder below ``root``) and fill a typed table, then read it back."""
     spark = df.sparkSession
     drop_table(spark, name)
-    create_staging_table(spark, name, schema, path)
+    create_staging_table(spark, name, schema, fresh_location(root))
     insert_by_name(df, name)
     return spark.table(name)
 
