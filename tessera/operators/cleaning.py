@@ -58,6 +58,24 @@ def part_from_right(c: Column, n: int, max_parts: int = 4, seps: str = ",.") ->
                   F.nullif(F.try_element_at(parts, F.lit(-n)), F.lit("")))
 
 
+def split_from_right(df: DataFrame, col: str, outputs: Mapping[str, int], max_parts: int = 4,
+                     seps: str = ",.") -> DataFrame:
+    """Add one column per ``outputs`` entry: the n-th part of ``col`` counted from the right.
+
+    Any character of ``seps`` separates parts. A part is NULL when missing or
+    empty, and every part is NULL when ``col`` has more than ``max_parts``
+    parts. The text is split once per row into a temporary array; all
+    separators are first mapped to one, so the split needs no regex engine.
+    """
+    unified = F.translate(F.col(col), seps[1:], seps[0] * (len(seps) - 1))
+    parts = F.split(unified, "\\" + seps[0], -1)
+    split = df.withColumn("_parts", parts)
+    few = F.size("_parts") <= max_parts
+    return (split.withColumns({name: F.when(few, F.nullif(F.try_element_at("_parts", F.lit(-n)), F.lit("")))
+                               for name, n in outputs.items()})
+            .drop("_parts"))
+
+
 def recode(c: str, mapping: Mapping[str, str]) -> Column:
     """Replace values that, upper-cased and without trailing spaces, equal a key; keep the rest."""
     norm = F.upper(F.rtrim(F.col(c)))

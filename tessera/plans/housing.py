@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import midnight
 from tessera.operators.analysis import band, classify, value_counts
 from tessera.operators.mutations import drop_columns
-from tessera.operators.cleaning import (fill_from, fill_from_group, keep_first, part_from_right,
-                                        recode, removed_by_keep_first, split_first)
+from tessera.operators.cleaning import (fill_from, fill_from_group, keep_first, recode,
+                                        removed_by_keep_first, split_first, split_from_right)
 
 # Columns that make two sale records the same sale.
 DUPLICATE_KEYS = ["parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"]
@@ -70,10 +70,9 @@ def split_property_address(sales: DataFrame) -> DataFrame:
 
 def split_owner_address(sales: DataFrame) -> DataFrame:
     """Split the owner address into street, city and state, counted from the right."""
-    a = F.col("owner_address")
-    return sales.withColumns({"owner_split_address": part_from_right(a, 3),
-                              "owner_split_city": part_from_right(a, 2),
-                              "owner_split_state": part_from_right(a, 1)})
+    return split_from_right(sales, "owner_address", {"owner_split_address": 3,
+                                                     "owner_split_city": 2,
+                                                     "owner_split_state": 1})
 
 
 def normalize_vacancy(sales: DataFrame) -> DataFrame:
