@@ -1,0 +1,40 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.session import stored
+
+
+def _state(edges: DataFrame):
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of the edges (a, b); the root is the component's smallest node.
+
+    Rounds of large-star and small-star steps: every node hands its larger, then
+    its smaller neighbours to the smallest one it knows. Only minima per node are
+    gathered, so a node with very many neighbours needs no room for them. An
+    empty graph gives no rows; loops and repeated edges change nothing.
+    """
+    def smallest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("a").agg(F.min("b").alias("least"))
+
+    edges = stored(edges.select("a", "b").where("a <> b").distinct(), "edges")
+    state = _state(edges)
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (both.join(smallest(both).withColumn("least", F.least("a", "least")), "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct())
+        down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        small = down.join(smallest(down), "a")
+        small = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
+        edges = stored(small, "edges")
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    roots = edges.select(F.col("b").alias("node")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("node", F.col("node").alias("root")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm import near_copies as near
 from tessera.llm import passages, phrases
 
 
@@ -28,3 +29,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return passages.cut_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id among its exact and near copies."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return near.near_copy_groups(docs).select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
