@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import near_copies as near
-from tessera.llm import passages, phrases
+from tessera.llm import passages, phrases, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +37,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the smallest id among its exact and near copies."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return near.near_copy_groups(docs).select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from a token table."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    table = tokens.write_token_table(_table(spark, data_dir, "documents"), path)
+    return tokens.read_token_table(table).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -55,7 +55,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 22):
+def text_slices(column: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 21):
     """Yield (first row, last row, bytes, offsets) of runs of rows of about ``most_bytes``.
 
     A null counts as an empty text. A longer text stands alone, whole.
@@ -75,7 +75,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 22):
         row = to
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hashes_of(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A polynomial hash of each word's bytes, taken from prefix sums over stretches of text."""
     out = np.empty(len(start), np.uint64)
     i = 0
@@ -103,7 +103,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = S
     cuts = cuts[(inside[cuts] == 1) & (inside[cuts + 1] == 1)]  # a word on both sides of the cut
     if len(cuts):
         start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
-    return Words(data, start, end, _hashes(data, start, end), np.searchsorted(start, offsets))
+    return Words(data, start, end, hashes_of(data, start, end), np.searchsorted(start, offsets))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
