@@ -10,6 +10,7 @@ system that Spark knows will do.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ class PieceEncoder:
     added tokens, such as an end mark, goes to the tokenizer whole.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, most: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
@@ -128,10 +129,16 @@ class PieceEncoder:
         return np.concatenate(parts), np.array([len(x) for x in parts])
 
 
+@lru_cache(1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this Python worker, which goes on to know its pieces from task to task."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _pack(sent, end_id: int | None):
     """Sorted documents to rows of a token table."""
     def run(batches):
-        encoder, offset = PieceEncoder(sent.value), 0
+        encoder, offset = _encoder(sent.value), 0
         for batch in batches:
             for row, to, data, offsets in text_slices(batch.column(2), 1 << 22):
                 ids, count = encoder.encode(data, offsets)
