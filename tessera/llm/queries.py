@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm import near_copies as near
 from tessera.llm import passages, phrases, tokens
+from tessera.llm.quality_rules import judge_quality
+from tessera.llm.rule_classifier import fit_rules
+from tessera.llm.statistics import with_statistics
+from tessera.session import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +48,28 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     table = tokens.write_token_table(_table(spark, data_dir, "documents"), path)
     return tokens.read_token_table(table).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of each document and whether the voting rules keep it."""
+    judged = judge_quality(_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "good_probability")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, most_labels: int = 40_000) -> DataFrame:
+    """Quality score of each document from rules learnt on labelled ones.
+
+    A fifth of the documents, chosen by a checksum of the id, is never learnt
+    from. The rules are fitted to about ``most_labels`` of the other labelled
+    rows, chosen by a hash of the id; labels that contradict each other are left out.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    rows = stored(with_statistics(_table(spark, data_dir, "documents"), "text", F.col("doc_id")), "statistics")
+    labels = (_table(spark, data_dir, "labels").where("quality in (0, 1)").where(~held_out)
+              .groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other").drop("other"))
+    share = min(1.0, most_labels / max(1, labels.count()))
+    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    model = fit_rules(stored(rows.join(sample, "doc_id"), "labelled"), "label")
+    scored = rows.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
