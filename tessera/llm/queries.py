@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm import near_copies as near
 from tessera.llm import passages, phrases, tokens
+from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.rule_classifier import fit_rules
+from tessera.llm.secrets import find_secrets, spans_text
 from tessera.llm.statistics import with_statistics
+from tessera.llm.url_rules import Rule, judge_urls
 from tessera.session import stored
 
 
@@ -73,3 +76,28 @@ def quality_scores(spark: SparkSession, data_dir: str, most_labels: int = 40_000
     model = fit_rules(stored(rows.join(sample, "doc_id"), "labelled"), "label")
     scored = rows.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts of the known forms, and all spans."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    known = F.filter("secrets", lambda x: x["kind"] != "random")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(spans_text(known), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of up to 8192 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+#: Verdicts a team has written down; they also teach the filter about other URLs.
+URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+             Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which written rule."""
+    return judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
