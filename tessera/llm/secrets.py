@@ -43,10 +43,13 @@ def _vocabulary(ranks: str):
 
 
 def is_random(string: str, vocabulary, most_chars: float = 2.0) -> bool:
-    """Whether a string has letters and digits and at most ``most_chars`` characters per token."""
+    """Whether a string has letters and digits and at most ``most_chars`` characters per token.
+
+    ``vocabulary`` is called for the tokenizer only when a string gets that far.
+    """
     if not (re.search("[0-9]", string) and re.search("[A-Za-z]", string)) or _NO_SECRET.fullmatch(string):
         return False
-    return len(string) <= most_chars * len(vocabulary.encode_ordinary(string))
+    return len(string) <= most_chars * len(vocabulary().encode_ordinary(string))
 
 
 def find_in(text: str, vocabulary, most_chars: float = 2.0) -> list[tuple[str, int, int]]:
@@ -90,8 +93,8 @@ def find_secrets(docs: DataFrame, ranks: str, *, text: str = "text", most_chars:
     arrow = to_arrow_schema(schema)
 
     def run(batches):
-        vocabulary = _vocabulary(sent.value)
-        for batch in batches:
+        vocabulary = lambda: _vocabulary(sent.value)
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             at = batch.schema.get_field_index(text)
             texts = batch.column(at).to_pylist()
             found = [find_in(t or "", vocabulary, most_chars) for t in texts]

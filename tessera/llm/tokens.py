@@ -69,7 +69,7 @@ class PieceEncoder:
     added tokens, such as an end mark, goes to the tokenizer whole.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, most: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
@@ -140,7 +140,7 @@ def _pack(sent, end_id: int | None):
     def run(batches):
         encoder, offset = _encoder(sent.value), 0
         for batch in batches:
-            for row, to, data, offsets in text_slices(batch.column(2), 1 << 22):
+            for row, to, data, offsets in text_slices(batch.column(2)):
                 ids, count = encoder.encode(data, offsets)
                 if end_id is not None:
                     ids = np.insert(ids, np.cumsum(count), end_id)
@@ -214,7 +214,7 @@ def token_counts(docs: DataFrame, tokenizer: str, *, end_token: bool = True) ->
     def run(batches):
         encoder = _encoder(sent.value)
         for batch in batches:
-            for row, to, data, offsets in text_slices(batch.column(1), 1 << 22):
+            for row, to, data, offsets in text_slices(batch.column(1)):
                 count = encoder.encode(data, offsets)[1] + int(end_token)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, to - row), pa.array(count)], ["doc_id", "n_tokens"])
 

@@ -101,5 +101,5 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 def write_records(records: DataFrame, path: str) -> None:
     """Write the records' text as WARC files, one for each partition, gzipped."""
-    line = F.regexp_replace("record", "\r\n$", "")  # the writer ends each record's last line
+    line = F.expr("left(record, length(record) - 2)")  # the writer ends each record's last line
     records.select(line).write.text(path, compression="gzip", lineSep="\r\n")
