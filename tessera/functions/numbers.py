@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by digits: the only text read as an integer count.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # An optional sign, digits, and an optional fractional part.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def text_to_int(c: Column | str) -> Column:

@@ -117,9 +117,8 @@ def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: boo
       its address-less records.
 
     A batch recomputes the buckets of its own records and the reopened
-    buckets. With ``city_counts``, ``<work>/city_counts/batch_id=<id>`` also
-    holds the sales per property city after each batch, updated by the touched
-    buckets' new counts minus their old ones. Returns the cleaned table. A
+    buckets. With ``city_counts``, ``<work>/city_counts`` also
+    holds the sales per bucket and property city, replaced with the bucket. Returns the cleaned table. A
     batch rewrites only the buckets it touches, so ``buckets`` should grow
     with the table; it is fixed for the life of a ``work`` folder.
     """
@@ -156,69 +155,29 @@ def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: boo
             r[0] for r in unfilled.filter(F.col(PARCEL_BUCKET).isin(parcel_buckets))
             .join(changed.select("parcel_id"), "parcel_id").select(BUCKET).distinct().collect()]
         touched = sorted(set(touched) | set(reopened))
-        replace_partitions(new_mins, mins_path, PARCEL_BUCKET)
         rows = received_rows(spark, received, PARCEL_SALES, touched)
         their_buckets = sorted(r[0] for r in rows.filter(F.col("parcel_id").isNotNull())
                                .select(bucket_of(F.col("parcel_id"), buckets)).distinct().collect())
-        mins = read_if_exists(spark, mins_path)
-        if mins is None:
-            mins = spark.createDataFrame([], "parcel_id string, _fill string")
-        mins = mins.filter(F.col(PARCEL_BUCKET).isin(their_buckets)) if PARCEL_BUCKET in mins.columns else mins
+        other = read_if_exists(spark, mins_path)
+        mins = new_mins if other is None else new_mins.unionByName(
+            other.filter(F.col(PARCEL_BUCKET).isin(their_buckets) & ~F.col(PARCEL_BUCKET).isin(parcel_buckets)))
         # Cleaning passes unknown columns through, so each record keeps its bucket.
         fresh = housing.clean_with_addresses(rows, mins)
-        if city_counts:
-            delta = _count_delta(_old_bucket_rows(spark, cleaned_path, touched), fresh)
         replace_buckets(fresh, cleaned_path)
         if city_counts:
-            _apply_count_delta(spark, counts_path, batch_id, delta)
+            city = F.col("property_split_city")
+            replace_buckets(spark.read.parquet(cleaned_path).filter(F.col(BUCKET).isin(touched))
+                            .groupBy(BUCKET, city.alias("city")).agg(F.count(city).alias("property_count")), counts_path)
+        # The addresses come last: after a stop, the same batch finds the same ones changed.
+        replace_partitions(new_mins, mins_path, PARCEL_BUCKET)
 
     _start(read_sales_stream(spark, source_dir), handle, f"{work}/checkpoint", once)
     return _read_result(spark, cleaned_path)
 
 
-def _old_bucket_rows(spark: SparkSession, cleaned_path: str, touched: list[int]) -> DataFrame | None:
-    old = read_if_exists(spark, cleaned_path)
-    return None if old is None else old.filter(F.col(BUCKET).isin(touched))
-
-
-def _count_delta(old: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Per city: non-NULL city values in the touched buckets after the batch minus before it."""
-    new = fresh.groupBy(F.col("property_split_city").alias("city")).agg(
-        F.count("property_split_city").alias("d"), F.count(F.lit(1)).alias("r"))
-    if old is not None:
-        before = old.groupBy(F.col("property_split_city").alias("city")).agg(
-            (-F.count("property_split_city")).alias("d"), (-F.count(F.lit(1))).alias("r"))
-        new = new.unionByName(before)
-    # Materialise before the old rows are overwritten; the counts are one row per city.
-    return new.groupBy("city").agg(F.sum("d").alias("d"), F.sum("r").alias("r")).checkpoint(eager=True)
-
-
-def _previous_counts(spark: SparkSession, counts_path: str, batch_id: int) -> DataFrame | None:
-    """The counts written by the latest batch before ``batch_id``, if any."""
-    versions = read_if_exists(spark, counts_path)
-    if versions is None:
-        return None
-    latest = versions.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return versions.filter(F.col("batch_id") == latest).drop("batch_id")
-
-
-def _apply_count_delta(spark: SparkSession, counts_path: str, batch_id: int, delta: DataFrame) -> None:
-    prev = _previous_counts(spark, counts_path, batch_id)
-    parts = delta.select("city", F.col("d").alias("property_count"), F.col("r").alias("rows"))
-    if prev is not None:
-        parts = prev.unionByName(parts)
-    current = (parts.groupBy("city").agg(F.sum("property_count").alias("property_count"),
-                                         F.sum("rows").alias("rows"))
-               .filter(F.col("rows") > 0))
-    current.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
-
-
 def latest_city_counts(spark: SparkSession, work: str) -> DataFrame:
-    """The city counts after the last completed batch."""
-    counts = _previous_counts(spark, f"{work}/city_counts", 1 << 62)
-    return counts.select("city", F.col("property_count").cast("bigint").alias("property_count"))
+    """Sales per property city, summed over the buckets of the cleaned table."""
+    return spark.read.parquet(f"{work}/city_counts").groupBy("city").agg(F.sum("property_count").alias("property_count"))
 
 
 def run_rolling_vaccinations(spark: SparkSession, deaths_dir: str, vaccinations_dir: str,

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.numbers import text_to_double, text_to_int
 from tessera.functions.dates import text_to_date
 from tessera.operators import mutations
 from tessera.operators.analysis import order_by_position
@@ -79,3 +80,8 @@ def test_staging_rounds_half_away_from_zero(spark, tmp_path):
 def test_global_totals_on_empty_input(spark):
     out = epidemic.global_totals(spark.createDataFrame([], EPI_DEATHS)).collect()
     assert len(out) == 1 and tuple(out[0]) == (None, None, None)
+
+
+def test_counts_with_a_line_break_are_no_numbers(spark):
+    rows = spark.createDataFrame([("12\n",), (" 12 ",), ("",)], "t string").select(text_to_int("t"), text_to_double("t")).collect()
+    assert [tuple(r) for r in rows] == [(None, None), (12, 12.0), (0, 0.0)]

@@ -94,6 +94,31 @@ def test_cleaning_restart_counts_nothing_twice(spark, tmp_path):
     assert same_rows(rows_of_spark(counts), rows_of_spark(housing.city_counts(expected)))
 
 
+@pytest.mark.parametrize("stop_at", [0, 1, 2])
+def test_cleaning_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch, stop_at):
+    rows = sale_rows()
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    write_files(spark, rows[:5], PARCEL_SALES, src, [5])
+    incremental.run_sale_cleaning(spark, src, work, city_counts=True)
+    write_files(spark, rows[5:], PARCEL_SALES, src, [3])
+    write, calls = incremental.replace_partitions, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == stop_at + 1:
+            raise RuntimeError("stopped by the test")
+        write(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "replace_partitions", stopping)
+        with pytest.raises(Exception, match="stopped by the test"):
+            incremental.run_sale_cleaning(spark, src, work, city_counts=True)
+    got = incremental.run_sale_cleaning(spark, src, work, city_counts=True)
+    expected = housing.clean(spark.createDataFrame(rows, PARCEL_SALES))
+    assert same_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected))
+    assert same_rows(rows_of_spark(incremental.latest_city_counts(spark, work)), rows_of_spark(housing.city_counts(expected)))
+
+
 def test_rolling_vaccinations_revise_later_dates(spark, tmp_path):
     deaths = [r for r in death_rows() if r[1] is not None]
     base = dt.datetime(2021, 3, 1)
