@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.statistics import ratios
+from tessera.session import stored
 
 #: (statistic, is above, bound)
 Bound = tuple[str, bool, float]
@@ -35,9 +36,9 @@ class RuleModel(NamedTuple):
         return 1 / (1 + F.exp(-total))
 
 
-def holds(rule: tuple[Bound, ...]) -> Column:
+def holds(rule: tuple[Bound, ...], share: dict[str, Column] | None = None) -> Column:
     """Whether a row's statistics are within all bounds of the rule."""
-    share, out = ratios(), F.lit(True)
+    share, out = share or ratios(), F.lit(True)
     for name, above, bound in rule:
         out &= (share[name] > bound) if above else (share[name] <= bound)
     return out
@@ -63,10 +64,12 @@ def fit_rules(rows: DataFrame, label: str, *, trees: int = 12, depth: int = 3, p
     if len(counts) < 2:
         return RuleModel({0: -5.0, 1: 5.0}[next(iter(counts))] if counts else 0.0, {})
     share = ratios()
-    table = VectorAssembler(inputCols=list(share), outputCol="values").transform(
-        rows.select(F.col(label).cast("double").alias("label"), *[v.alias(k) for k, v in share.items()]))
+    shares = stored(rows.select(F.col(label).cast("double").alias("label"), *[v.alias(k) for k, v in share.items()]), "shares")
+    table = VectorAssembler(inputCols=list(share), outputCol="values").transform(shares)
     forest = RandomForestClassifier(featuresCol="values", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed).fit(table)
     rules = sorted(set().union(*(_paths(t._java_obj.rootNode(), list(share)) for t in forest.trees)))
-    marks = rows.select(F.col(label).cast("double").alias("label"), array_to_vector(F.array(*[holds(r).cast("double") for r in rules])).alias("marks"))
+    named = {k: F.col(k) for k in share}
+    held = stored(shares.select("label", F.array(*[holds(r, named).cast("double") for r in rules]).alias("held")), "rules-held")
+    marks = held.select("label", array_to_vector("held").alias("marks"))
     lasso = LogisticRegression(featuresCol="marks", labelCol="label", elasticNetParam=1.0, regParam=penalty, maxIter=60).fit(marks)
     return RuleModel(float(lasso.intercept), {r: float(w) for r, w in zip(rules, lasso.coefficients) if abs(w) > 1e-6})
