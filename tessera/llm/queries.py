@@ -73,7 +73,8 @@ def quality_scores(spark: SparkSession, data_dir: str, most_labels: int = 40_000
               .groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other").drop("other"))
     share = min(1.0, most_labels / max(1, labels.count()))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    model = fit_rules(stored(rows.join(sample, "doc_id"), "labelled"), "label")
+    labelled = stored(rows.join(F.broadcast(sample), "doc_id"), "labelled")  # about most_labels small rows at most
+    model = fit_rules(labelled.coalesce(6), "label")  # every pass of the fit then takes few tasks
     scored = rows.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -9,6 +9,9 @@ Python on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -31,17 +34,16 @@ class RuleModel(NamedTuple):
     def score(self) -> Column:
         """Probability of label 1, from the columns of ``with_statistics``."""
         total = F.lit(self.intercept)
-        for rule, weight in self.weights.items():
-            total += F.when(holds(rule), weight).otherwise(0.0)
+        for held, weight in zip(holding(self.weights, ratios()), self.weights.values()):
+            total += F.when(held, weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
-def holds(rule: tuple[Bound, ...], share: dict[str, Column] | None = None) -> Column:
-    """Whether a row's statistics are within all bounds of the rule."""
-    share, out = share or ratios(), F.lit(True)
-    for name, above, bound in rule:
-        out &= (share[name] > bound) if above else (share[name] <= bound)
-    return out
+def holding(rules: Iterable[tuple[Bound, ...]], share: dict[str, Column]) -> list[Column]:
+    """For each rule, whether a row's statistics are within all its bounds. Rules share the columns of equal bounds."""
+    rules = list(rules)
+    within = {b: share[b[0]] > b[2] if b[1] else share[b[0]] <= b[2] for b in {b for rule in rules for b in rule}}
+    return [reduce(and_, [within[b] for b in rule]) for rule in rules]
 
 
 def _paths(node, names: list[str], path: tuple[Bound, ...] = ()) -> set[tuple[Bound, ...]]:
@@ -68,8 +70,8 @@ def fit_rules(rows: DataFrame, label: str, *, trees: int = 12, depth: int = 3, p
     table = VectorAssembler(inputCols=list(share), outputCol="values").transform(shares)
     forest = RandomForestClassifier(featuresCol="values", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed).fit(table)
     rules = sorted(set().union(*(_paths(t._java_obj.rootNode(), list(share)) for t in forest.trees)))
-    named = {k: F.col(k) for k in share}
-    held = stored(shares.select("label", F.array(*[holds(r, named).cast("double") for r in rules]).alias("held")), "rules-held")
+    held = holding(rules, {k: F.col(k) for k in share})
+    held = stored(shares.select("label", F.array(*[h.cast("double") for h in held]).alias("held")), "rules-held")
     marks = held.select("label", array_to_vector("held").alias("marks"))
     lasso = LogisticRegression(featuresCol="marks", labelCol="label", elasticNetParam=1.0, regParam=penalty, maxIter=60).fit(marks)
     return RuleModel(float(lasso.intercept), {r: float(w) for r, w in zip(rules, lasso.coefficients) if abs(w) > 1e-6})
