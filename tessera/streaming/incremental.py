@@ -7,8 +7,8 @@ area. These jobs therefore merge each micro-batch into the derived table by
 recomputing only the groups the batch touches:
 
 * Every row is assigned a hash bucket of the key that decides its result
-  (the parcel for sales, the area code for vaccinations), so all rows that
-  can affect one another share a bucket.
+  (the sale for sale records, the location for vaccination totals), so all
+  rows of one result share a bucket.
 * Each batch's raw rows are recorded under ``received/batch_id=<id>``,
   replacing any partial copy of the same batch, so a batch that is rerun
   after a stop is recorded once.
@@ -61,9 +61,14 @@ def sale_bucket_key() -> Column:
                        F.col("parcel_id").isNull().cast("string"))
 
 
+def by_bucket(df: DataFrame, column: str) -> DataFrame:
+    """Gather the rows of a bucket before a partitioned write, so that it gets few files; Spark splits large buckets."""
+    return df.hint("rebalance", F.col(column))
+
+
 def record_batch(batch: DataFrame, batch_id: int, received_path: str) -> list[int]:
     """Record one batch's rows (with their bucket) and return the buckets it touches."""
-    batch.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{received_path}/batch_id={batch_id}")
+    by_bucket(batch, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{received_path}/batch_id={batch_id}")
     return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
 
 
@@ -75,7 +80,7 @@ def received_rows(spark: SparkSession, received_path: str, schema, buckets: list
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     """Replace the ``column`` partitions present in ``df`` at ``path``; other partitions stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_bucket(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 
@@ -185,10 +190,11 @@ def run_rolling_vaccinations(spark: SparkSession, deaths_dir: str, vaccinations_
                              buckets: int = BUCKETS) -> DataFrame:
     """Keep the date-joined running vaccination totals current as both report streams arrive.
 
-    Rows are bucketed by area code, so the reports of one area, its pairs and
-    its running totals share a bucket; this relies on each location having one
-    area code. A late report rewrites its area's bucket, revising the running
-    totals of its later dates.
+    A location's total runs over all its area codes. Death reports and results
+    are bucketed by location and vaccination reports by area code;
+    ``<work>/codes`` says which location buckets use a code. A late report of
+    either kind rewrites the buckets of the locations it counts for, revising
+    the running totals of their later dates.
     """
     d_cols = ["iso_code", "continent", "location", "date", "population", "total_deaths"]
     v_cols = ["iso_code", "continent", "location", "date", "new_vaccinations", "total_vaccinations"]
@@ -196,19 +202,25 @@ def run_rolling_vaccinations(spark: SparkSession, deaths_dir: str, vaccinations_
          .parquet(deaths_dir).select(*d_cols).withColumn("_src", F.lit("d")))
     v = (spark.readStream.schema(EPI_VACCINATIONS).option("maxFilesPerTrigger", files_per_batch)
          .parquet(vaccinations_dir).select(*v_cols).withColumn("_src", F.lit("v")))
-    both = d.unionByName(v, allowMissingColumns=True).withColumn(BUCKET, bucket_of(F.col("iso_code"), buckets))
-    received, result_path = f"{work}/received", f"{work}/result"
+    key = F.when(F.col("_src") == "d", F.col("location")).otherwise(F.col("iso_code"))
+    both = d.unionByName(v, allowMissingColumns=True).withColumn(BUCKET, bucket_of(key, buckets))
+    received, codes_path, result_path = f"{work}/received", f"{work}/codes", f"{work}/result"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = record_batch(batch, batch_id, received)
-        if not touched:
+        if not record_batch(batch, batch_id, received):
             return
-        rows = spark.read.parquet(received).filter(F.col(BUCKET).isin(touched))
-        deaths = rows.filter(F.col("_src") == "d")
-        vaccinations = rows.filter(F.col("_src") == "v").select(*v_cols)
-        buckets = deaths.select("location", BUCKET).distinct()
-        fresh = vaccinated_percentage_by_date(deaths.select(*d_cols), vaccinations).join(buckets, "location")
-        replace_buckets(fresh, result_path)
+        (batch.filter(F.col("_src") == "d").select("iso_code", BUCKET).distinct()
+         .write.mode("overwrite").parquet(f"{codes_path}/batch_id={batch_id}"))
+        codes = spark.read.parquet(codes_path).select("iso_code", BUCKET).distinct()
+        touched = [r[0] for r in codes.join(batch.select("iso_code"), "iso_code", "left_semi")
+                   .select(BUCKET).distinct().collect()]
+        their_codes = [r[0] for r in codes.filter(F.col(BUCKET).isin(touched))
+                       .select(bucket_of(F.col("iso_code"), buckets)).distinct().collect()]
+        rows = spark.read.parquet(received)
+        deaths = rows.filter((F.col("_src") == "d") & F.col(BUCKET).isin(touched))
+        vaccinations = rows.filter((F.col("_src") == "v") & F.col(BUCKET).isin(their_codes))
+        fresh = vaccinated_percentage_by_date(deaths.select(*d_cols), vaccinations.select(*v_cols))
+        replace_buckets(fresh.withColumn(BUCKET, bucket_of(F.col("location"), buckets)), result_path)
 
     _start(both, handle, f"{work}/checkpoint", once)
     return _read_result(spark, result_path)

@@ -135,3 +135,18 @@ def test_rolling_vaccinations_revise_later_dates(spark, tmp_path):
                                                       spark.createDataFrame(vacc, EPI_VACCINATIONS))
     assert same_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected))
     assert got.filter(F.col("cumulative_vaccinations") >= 50).count() > 0
+
+
+def test_rolling_vaccinations_of_a_location_with_two_codes(spark, tmp_path):
+    day = [dt.datetime(2021, 3, 1 + i) for i in range(4)]
+    # Made-up reports: one place was renamed from AAA to CCC; CCC also serves a second place.
+    deaths = [(code, "North", place, day[i], 100.0, 1.0, 1.0, "1", "1", None, None, None)
+              for i, code, place in [(0, "AAA", "Here"), (1, "CCC", "Here"), (2, "CCC", "There"), (3, "AAA", "Here")]]
+    vacc = [(code, "North", "any", day[i], None, None, None, None, 1.0, None, None, doses, None)
+            for i, code, doses in [(3, "AAA", 8.0), (2, "CCC", 4.0), (1, "CCC", 2.0), (0, "AAA", 1.0)]]
+    dsrc, vsrc = str(tmp_path / "d"), str(tmp_path / "v")
+    write_files(spark, deaths, EPI_DEATHS, dsrc, [2, 2])
+    write_files(spark, vacc, EPI_VACCINATIONS, vsrc, [1, 1, 1, 1])
+    got = incremental.run_rolling_vaccinations(spark, dsrc, vsrc, str(tmp_path / "w")).collect()
+    assert sorted((r.location, r.date, r.cumulative_vaccinations) for r in got) == [
+        ("Here", day[0], 1.0), ("Here", day[1], 3.0), ("Here", day[3], 11.0), ("There", day[2], 4.0)]
