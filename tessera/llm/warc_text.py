@@ -24,7 +24,7 @@ _TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
 _LINK = re.compile(r"""(?is)<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _CHARSET = re.compile(r"(?i)charset\s*=\s*\"?([\w.:-]+)")
 _RECORDS = ("type string, record_id string, refers_to string, target_uri string, date string, content_type string, "
-            "source_digest string, block_digest string, content_length bigint, block string, record string")
+            "source_digest string, block_digest string, content_length bigint, block string, header string")
 
 
 def split_response(block: bytes) -> tuple[str, str]:
@@ -53,7 +53,7 @@ def _one_line(value: str) -> str:
 
 
 def _record(kind: str, content_type: str, block: str, source: dict) -> dict:
-    """A record as columns and as WARC text, which ends with the empty line that closes it."""
+    """A record as columns; ``header`` is the text that stands before its block in a WARC file."""
     data = block.encode()
     own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source['record_id']}')}>"
     row = {"type": kind, "record_id": own, "refers_to": source["record_id"], "target_uri": source["target_uri"], "date": source["date"],
@@ -63,7 +63,7 @@ def _record(kind: str, content_type: str, block: str, source: dict) -> dict:
               "WARC-Date": row["date"], "WARC-Source-Payload-Digest": row["source_digest"], "WARC-Block-Digest": row["block_digest"],
               "Content-Type": content_type, "Content-Length": str(len(data))}
     head = "".join(f"{k}: {_one_line(v)}\r\n" for k, v in fields.items() if v is not None)
-    return row | {"record": f"WARC/1.1\r\n{head}\r\n{block}\r\n\r\n"}
+    return row | {"header": f"WARC/1.1\r\n{head}\r\n"}
 
 
 def derive(source: dict) -> list[dict]:
@@ -100,6 +100,6 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Write the records' text as WARC files, one for each partition, gzipped."""
-    line = F.expr("left(record, length(record) - 2)")  # the writer ends each record's last line
-    records.select(line).write.text(path, compression="gzip", lineSep="\r\n")
+    """Write the records as WARC files, one for each partition, gzipped."""
+    record = F.concat("header", "block", F.lit("\r\n"))  # the writer adds the second line end that closes a record
+    records.select(record).write.text(path, compression="gzip", lineSep="\r\n")

@@ -47,7 +47,7 @@ def test_archive_records_refer_to_their_source(spark, tmp_path):
     assert "outlink: /l\r\n" in meta.block and "http-header: Content-Type: text/html\r\n" in meta.block
     write_records(records.coalesce(1), str(tmp_path / "warc"))
     stored = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "warc").glob("part-*"))
-    assert stored == b"".join(r.record.encode() for r in records.collect())
+    assert stored == b"".join(f"{r.header}{r.block}\r\n\r\n".encode() for r in records.collect())
 
 
 def test_components(spark):
