@@ -6,11 +6,11 @@ with no row lost or counted twice. No watermark is set: a report that arrives
 after its day or week has passed still amends that row. The state holds one
 row per key (per date, or per area and week), not per report.
 
-Each micro-batch emits only the keys whose totals changed (update mode).
-The published table is partitioned by a hash bucket of the key; a batch
-replaces just the buckets of its changed keys, keeping their other rows.
-Re-applying a batch after a stop writes the same totals again, so a restart
-neither loses nor doubles anything.
+Each micro-batch emits only the keys whose totals changed (update mode) and
+writes them to a folder of its own. A key's current totals are those of the
+last batch that holds it. A batch never touches what others wrote, and one
+that is rerun after a stop replaces only its own folder, so a stop at any
+moment neither loses nor doubles anything.
 """
 
 from __future__ import annotations
@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import percentage, text_to_int
 from tessera.sources.schemas import EPI_DEATHS
-from tessera.sources.tables import read_if_exists
 
-BUCKETS = 64
-BUCKET = "_bucket"
+BATCH = "_batch"
 
 
 def read_reports(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -32,35 +30,25 @@ def read_reports(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
             .parquet(source_dir))
 
 
-def _merge_changed(keys: list[str], output_path: str, buckets: int):
+def _run(totals: DataFrame, checkpoint: str, output_path: str, once: bool) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-        changed = changed.checkpoint(eager=True)
-        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        merged = changed
-        old = read_if_exists(spark, output_path)
-        if old is not None:
-            kept = (old.filter(F.col(BUCKET).isin(touched))
-                    .join(changed.select(*keys), keys, "left_anti"))
-            # Materialise before the buckets being read are replaced.
-            merged = kept.unionByName(changed).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(output_path))
-    return write
-
-
-def _run(totals: DataFrame, keys: list[str], checkpoint: str, output_path: str, once: bool,
-         buckets: int = BUCKETS) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_path}/{BATCH}={batch_id}")
+
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_changed(keys, output_path, buckets)))
+              .foreachBatch(write))
     query = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
         query.awaitTermination()
 
 
+def current_totals(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
+    """Each key's totals from the last batch that changed them."""
+    rows = spark.read.parquet(output_path)
+    values = [c for c in rows.columns if c not in (*keys, BATCH)]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("last"))
+    return last.select(*keys, "last.*")
+
+
 def global_daily_totals_stream(reports: DataFrame) -> DataFrame:
     """Streaming worldwide new cases, new deaths and their ratio per report date."""
     totals = (reports.filter(F.col("continent").isNotNull())
@@ -83,17 +71,15 @@ def weekly_location_totals_stream(reports: DataFrame) -> DataFrame:
                          "new_cases_sum", "new_deaths_sum")
 
 
-def run_global_daily_totals(spark: SparkSession, source_dir: str, checkpoint: str,
-                            output_path: str, once: bool = True) -> DataFrame:
+def run_global_daily_totals(spark: SparkSession, source_dir: str, checkpoint: str, output_path: str,
+                            once: bool = True, files_per_batch: int = 1) -> DataFrame:
     """Keep the worldwide daily totals at ``output_path`` current; with ``once``, process what has arrived."""
-    _run(global_daily_totals_stream(read_reports(spark, source_dir)), ["date"], checkpoint,
-         output_path, once)
-    return spark.read.parquet(output_path).drop(BUCKET)
+    _run(global_daily_totals_stream(read_reports(spark, source_dir, files_per_batch)), checkpoint, output_path, once)
+    return current_totals(spark, output_path, ["date"])
 
 
-def run_weekly_location_totals(spark: SparkSession, source_dir: str, checkpoint: str,
-                               output_path: str, once: bool = True) -> DataFrame:
+def run_weekly_location_totals(spark: SparkSession, source_dir: str, checkpoint: str, output_path: str,
+                               once: bool = True, files_per_batch: int = 1) -> DataFrame:
     """Keep the weekly per-area totals at ``output_path`` current; with ``once``, process what has arrived."""
-    _run(weekly_location_totals_stream(read_reports(spark, source_dir)), ["iso_code", "week_start"],
-         checkpoint, output_path, once)
-    return spark.read.parquet(output_path).drop(BUCKET)
+    _run(weekly_location_totals_stream(read_reports(spark, source_dir, files_per_batch)), checkpoint, output_path, once)
+    return current_totals(spark, output_path, ["iso_code", "week_start"])

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tessera.plans import epidemic, housing
@@ -43,6 +44,27 @@ def test_daily_totals_survive_restart(spark, tmp_path):
     assert same_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected))
 
 
+def test_daily_totals_survive_a_stop_inside_a_batch(spark, tmp_path, monkeypatch):
+    rows = death_rows()
+    src, ckpt, out = str(tmp_path / "src"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    write_files(spark, rows, EPI_DEATHS, src, [40, 30, len(rows) - 70])
+    parquet, calls = DataFrameWriter.parquet, []
+
+    def stopping(self, path, *args, **kwargs):
+        parquet(self, path, *args, **kwargs)
+        calls.append(path)
+        if len(calls) == 2:
+            raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(Exception, match="stopped by the test"):
+            aggregates.run_global_daily_totals(spark, src, ckpt, out)
+    got = aggregates.run_global_daily_totals(spark, src, ckpt, out)
+    expected = epidemic.global_daily_totals(spark.createDataFrame(rows, EPI_DEATHS))
+    assert same_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected))
+
+
 def test_weekly_totals_amend_closed_weeks(spark, tmp_path):
     rows = death_rows()
     src = str(tmp_path / "src")
