@@ -26,7 +26,7 @@ from tessera.llm.words import find_words, mix, text_slices, window_hashes
 
 _RUN = 5
 _NO_ID = np.iinfo(np.int64).min
-_ENTRY = "bucket int, ids binary, marks binary, doc binary, start binary, length binary, block binary, windows binary"
+_ENTRY = "bucket int, ids binary, marks binary, doc binary, start binary, length binary, windows binary"
 _FOUND = "id bigint, mark bigint, start binary, length binary"
 
 
@@ -77,12 +77,12 @@ def _found_earlier(key: np.ndarray, ids: np.ndarray, marks: np.ndarray, start: n
     return rows[(ids[rows] != ids[source]) | (marks[rows] != marks[source]) | (start[rows] != start[source])]
 
 
-def _row(bucket, ids, marks, doc, start, length, block, window) -> dict:
+def _row(bucket, ids, marks, doc, start, length, window) -> dict:
     """An index entry: columns of numbers as bytes, documents numbered within the row."""
     used, number = np.unique(doc, return_inverse=True)
     return {"bucket": int(bucket), "ids": ids[used].tobytes(), "marks": marks[used].tobytes(),
             "doc": number.astype(np.uint32).tobytes(), "start": start.astype(np.uint32).tobytes(),
-            "length": length.astype(np.uint8).tobytes(), "block": block.tobytes(), "windows": window.tobytes()}
+            "length": length.astype(np.uint8).tobytes(), "windows": window.tobytes()}
 
 
 def _send(size: int, buckets: int, schema: pa.Schema):
@@ -110,9 +110,8 @@ def _send(size: int, buckets: int, schema: pa.Schema):
                 for b in np.flatnonzero(np.diff(edges)):
                     x = order[edges[b]:edges[b + 1]]
                     known = b == buckets  # found within this stretch: only passed on
-                    halves = (window[_spread(begin[x], length[x])] >> np.uint64(32)).astype(np.uint32)
                     out.append(_row(abs(int(marks[0])) % buckets if known else b, ids, marks, doc[x], start[x], length[x],
-                                    block[:0] if known else block[x], halves[:0] if known else halves))
+                                    window[:0] if known else window[_spread(begin[x], length[x])]))
                 yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     return run
@@ -138,24 +137,24 @@ def _look_up(batches):
         for r in batch.to_pylist():
             buckets.setdefault(r["bucket"], []).append(r)
     while buckets:
-        parts: dict[str, list] = {k: [] for k in ("ids", "marks", "start", "length", "block", "windows")}
+        parts: dict[str, list] = {k: [] for k in ("ids", "marks", "start", "length", "windows")}
         for r in buckets.popitem()[1]:
             doc = np.frombuffer(r["doc"], np.uint32)
             ids, marks = np.frombuffer(r["ids"], np.int64)[doc], np.frombuffer(r["marks"], np.int64)[doc]
             start, length = np.frombuffer(r["start"], np.uint32), np.frombuffer(r["length"], np.uint8)
-            if not r["block"]:
+            if not r["windows"]:
                 yield _runs_by_document(ids, marks, start, length)
                 continue
             for k, v in (("ids", ids), ("marks", marks), ("start", start), ("length", length),
-                         ("block", np.frombuffer(r["block"], np.uint64)), ("windows", np.frombuffer(r["windows"], np.uint32))):
+                         ("windows", np.frombuffer(r["windows"], np.uint64))):
                 parts[k].append(v)
         if not parts["ids"]:
             continue
-        ids, marks, start, length, block, half = (np.concatenate(v) for v in parts.values())
+        ids, marks, start, length, window = (np.concatenate(v) for v in parts.values())
         length = length.astype(np.int64)
         of = np.repeat(np.arange(len(ids)), length)
         at = start[of] + _spread(np.zeros(len(ids), np.int64), length)
-        found = np.sort(_found_earlier(mix(block[of] ^ mix(half.astype(np.uint64))), ids[of], marks[of], at))
+        found = np.sort(_found_earlier(window, ids[of], marks[of], at))
         if len(found):  # windows of a block stand in order, so neighbours join into runs
             cut = np.flatnonzero(np.concatenate([[True], (np.diff(found) != 1) | (np.diff(of[found]) != 0)]))
             first = found[cut]
