@@ -10,7 +10,9 @@ together from several sources is found too.
 
 The index is dealt out by block hash. A task sends each distinct block once, so
 a passage that a large share of all documents carries costs one entry per task,
-not one per document.
+not one per document. The blocks at its edges differ from document to document
+under one hash: such crowded blocks are counted first, and their windows are
+dealt out one by one, each by its own hash.
 """
 
 from __future__ import annotations
@@ -85,8 +87,34 @@ def _row(bucket, ids, marks, doc, start, length, window) -> dict:
             "length": length.astype(np.uint8).tobytes(), "windows": window.tobytes()}
 
 
-def _send(size: int, buckets: int, schema: pa.Schema):
-    """Texts to index entries: a row for each stretch of text and bucket."""
+def _count_blocks(size: int):
+    """Texts to the block hashes that make up more than a 10,000th of a stretch of text, and how often they occur.
+
+    What is left out is little beside a bucket of the index. Hashes that occur once are left out too.
+    """
+    def run(batches):
+        for batch in batches:
+            for *_, data, offsets in text_slices(batch.column(0), 1 << 23):
+                w = find_words(data, offsets)
+                all_blocks = _blocks(w.hash, w.first, size)[3]
+                block, count = np.unique(all_blocks, return_counts=True)
+                often = count > max(1, len(all_blocks) // 10_000)
+                yield pa.RecordBatch.from_arrays([pa.array(block[often].view(np.int64)), pa.array(count[often].astype(np.int64))], ["block", "n"])
+
+    return run
+
+
+def _crowded_blocks(texts: DataFrame, size: int, crowd: int) -> np.ndarray:
+    """Hashes of the blocks that occur ``crowd`` times or more."""
+    counts = texts.mapInArrow(_count_blocks(size), "block bigint, n bigint").groupBy("block").agg(F.sum("n").alias("n"))
+    return np.array([r.block for r in counts.where(F.col("n") >= crowd).select("block").collect()], np.int64).view(np.uint64)
+
+
+def _send(size: int, buckets: int, schema: pa.Schema, crowded):
+    """Texts to index entries: a row for each stretch of text and bucket.
+
+    ``crowded`` is a broadcast array of block hashes whose windows are blocks of their own.
+    """
     def run(batches):
         for batch in batches:
             all_ids = batch.column(0).fill_null(_NO_ID).to_numpy(zero_copy_only=False)
@@ -97,6 +125,12 @@ def _send(size: int, buckets: int, schema: pa.Schema):
                 doc, begin, length, block, window = _blocks(w.hash, w.first, size)
                 if not len(doc):
                     continue
+                split = np.isin(block, crowded.value)
+                if split.any():
+                    single = _spread(begin[split], length[split])
+                    doc = np.concatenate([doc[~split], np.repeat(doc[split], length[split])])
+                    begin, block = np.concatenate([begin[~split], single]), np.concatenate([block[~split], window[single]])
+                    length = np.concatenate([length[~split], np.ones(len(single), np.int64)])
                 start = begin - w.first[doc]
                 # A block is shorter than a window, so its first and last window hold all its words.
                 whole = mix(window[begin] + mix(window[begin + length - 1] + length.astype(np.uint64)))
@@ -195,7 +229,8 @@ def _cut(size: int):
     return run
 
 
-def cut_repeated_passages(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id", size: int = 20) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id", size: int = 20,
+                          crowd: int = 10_000) -> DataFrame:
     """``docs`` without the passages of ``size`` or more words that stand earlier in the corpus.
 
     Earlier means a smaller ``doc_id`` (an integer; null comes first) or the same
@@ -207,6 +242,10 @@ def cut_repeated_passages(docs: DataFrame, *, text: str = "text", doc_id: str =
     empty texts have no words. Rows with equal id and text are one document and
     get equal results; rows with equal id and different texts are told apart by
     a hash of the text.
+
+    ``crowd`` only steers how the work is dealt out: the windows of a block that
+    occurs so often are spread over all tasks. These blocks are counted when
+    this is called.
     """
     added = ["n_words", "n_removed", "kept_text"]
     docs = docs.drop(*added)
@@ -214,7 +253,8 @@ def cut_repeated_passages(docs: DataFrame, *, text: str = "text", doc_id: str =
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_NO_ID)).alias("id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("mark")]
     entry = to_arrow_schema(T._parse_datatype_string(_ENTRY))
-    found = (docs.select(*keys, F.col(text)).mapInArrow(_send(size, buckets, entry), _ENTRY)
+    crowded = spark.sparkContext.broadcast(_crowded_blocks(docs.select(text), size, crowd))
+    found = (docs.select(*keys, F.col(text)).mapInArrow(_send(size, buckets, entry, crowded), _ENTRY)
              .repartition(buckets, "bucket").mapInArrow(_look_up, _FOUND)
              .groupBy("id", "mark").agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths")))
     kept = [F.col("d." + c) for c in docs.columns]
