@@ -3,7 +3,8 @@
 A byte-pair vocabulary holds what people write, so words, names and paths need
 few tokens for their length and random strings need many. Strings that are
 random but no secret are left out first: digests of usual lengths, identifiers
-of the UUID form and plain numbers.
+of the UUID form and plain numbers. A key inside a URL or path stands among
+ordinary words, so the parts between separators are tested by themselves too.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ _NO_SECRET = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"  # digests
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
     r"|[0-9._+/=-]+)[.=-]*")
+_UUID = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])")
+#: Parts of a string, from large to small: steps of a path, names without their ending, single words.
+_STEPS = [re.compile(r"[^/=]{20,}"), re.compile(r"[^/=.]{20,}"), re.compile(r"[^/=._-]{20,}")]
 #: How a byte-level vocabulary splits text before it joins bytes.
 _PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -52,6 +56,31 @@ def is_random(string: str, vocabulary, most_chars: float = 2.0) -> bool:
     return len(string) <= most_chars * len(vocabulary().encode_ordinary(string))
 
 
+def _between(start: int, end: int, gaps: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What ``gaps`` leave of a stretch, if it has 20 characters or more."""
+    left = []
+    for a, b in [*sorted(gaps), (end, end)]:
+        if a - start >= 20:
+            left.append((start, a))
+        start = max(start, b)
+    return left
+
+
+def _random_parts(text: str, start: int, end: int, vocabulary, most_chars: float, steps=_STEPS) -> list[tuple[int, int]]:
+    """The largest random strings between separators of a stretch.
+
+    Separators within a part don't count: each is a token, so names with versions would look random.
+    """
+    if not steps:
+        return []
+    found = []
+    for a, b in _between(start, end, [m.span() for m in _UUID.finditer(text, start, end)]):
+        for part in steps[0].finditer(text, a, b):
+            random = is_random(re.sub("[/=._-]", "", part[0]), vocabulary, most_chars)
+            found += [part.span()] if random else _random_parts(text, *part.span(), vocabulary, most_chars, steps[1:])
+    return found
+
+
 def find_in(text: str, vocabulary, most_chars: float = 2.0) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in a text, by start; random strings don't overlap the others."""
     found = []
@@ -64,7 +93,10 @@ def find_in(text: str, vocabulary, most_chars: float = 2.0) -> list[tuple[str, i
             form, least, _ = KNOWN[kind]
             mine += [(kind, *m.span()) for m in form.finditer(text, *run.span()) if len(m[0]) >= least]
         known = mine + [f for f in found if f[0] == "assign" and f[1] < run.end() and run.start() < f[2]]
-        found += mine or ([] if known or not is_random(run[0], vocabulary, most_chars) else [("random", *run.span())])
+        found += mine
+        for start, end in _between(*run.span(), [f[1:] for f in known]):
+            whole = is_random(text[start:end], vocabulary, most_chars)
+            found += [("random", *x) for x in ([(start, end)] if whole else _random_parts(text, start, end, vocabulary, most_chars))]
     order = [*KNOWN, "random"]
     return sorted(found, key=lambda f: (f[1], order.index(f[0])))
 
