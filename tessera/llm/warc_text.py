@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|template|noscript|head)\b[^>]*>.*?(?:</\1\s*>|$)")
+_HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<head\b[^>]*>.*?</head\s*>|<(script|style|template|noscript)\b[^>]*>.*?(?:</\1\s*>|$)")
+#: A head without an end tag ends before the first thing that can't stand in it.
+_OPEN_HEAD = re.compile(r"(?is)<head\b[^>]*>(?:\s+|</?(?:meta|link|base)\b[^>]*>|<title\b[^>]*>.*?</title\s*>)*")
 _BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|pre|blockquote|title|hr)\b[^>]*>")
 _TAG = re.compile(r"(?s)<[a-zA-Z/!?][^>]*>")
 _TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
@@ -40,7 +42,7 @@ def split_response(block: bytes) -> tuple[str, str]:
 
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line for each block of text."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", re.sub(r"\s+", " ", _HIDDEN.sub(" ", page)))))
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", re.sub(r"\s+", " ", _OPEN_HEAD.sub(" ", _HIDDEN.sub(" ", page))))))
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 

@@ -8,7 +8,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.rule_classifier import fit_rules
 from tessera.llm.statistics import text_statistics, with_statistics
 from tessera.llm.url_rules import Rule, judge_urls
-from tessera.llm.warc_text import derive_records, write_records
+from tessera.llm.warc_text import derive_records, plain_text, write_records
 from pyspark.sql import functions as F
 
 
@@ -50,6 +50,11 @@ def test_archive_records_refer_to_their_source(spark, tmp_path):
     assert stored == b"".join(f"{r.header}{r.block}\r\n\r\n".encode() for r in records.collect())
 
 
+def test_a_head_without_end_hides_no_text():
+    head = "<html><head><title>T</title>\n<meta name=a><script>'<p>no'</script><link rel=b>"
+    assert [plain_text(head + rest) for rest in ("<body><p>One", "<p>One", "One", "</head><body>One")] == ["One"] * 4
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
