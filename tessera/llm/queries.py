@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import near_copies as near
 from tessera.llm import passages, phrases, tokens
+from tessera.llm.alignment import align_tokens
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.rule_classifier import fit_rules
@@ -102,3 +103,11 @@ URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Ru
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which written rule."""
     return judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's ids of two tokenizers match, and how common its links are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = align_tokens(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
