@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import near_copies as near
 from tessera.llm import passages, phrases, tokens
 from tessera.llm.alignment import align_tokens
+from tessera.llm.conversations import plan_repairs, repair_turns
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.rule_classifier import fit_rules
@@ -111,3 +114,34 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     found = align_tokens(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
     return found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def _digests(batches):
+    """A checksum of the ``role:text`` lines of each conversation, whose rows follow each other."""
+    now, digest, kind = [], None, None
+    for batch in batches:
+        kind, out = batch.schema.field(0).type, []
+        for conv, role, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            if now == [conv]:
+                digest.update(b"\n")
+            else:
+                if now:
+                    out.append((*now, digest.hexdigest()))
+                now, digest = [conv], hashlib.sha256()
+            digest.update(f"{role}:{text}".encode())
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), (kind, pa.string()))], ["id", "digest"])
+    if now:
+        yield pa.RecordBatch.from_arrays([pa.array(now, kind), pa.array([digest.hexdigest()])], ["id", "digest"])
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and checksum of the repaired turns for each of ``conversations`` (conv_id)."""
+    plans = stored(plan_repairs(turns), "plans")
+    kind = plans.schema["conv_id"].dataType.simpleString()
+    digests = repair_turns(turns, plans).mapInArrow(_digests, f"id {kind}, digest string")
+    ids = conversations.select(F.col("conv_id").alias("of"))
+    found = ids.join(plans, F.col("of").eqNullSafe(F.col("conv_id")), "left").join(digests, F.col("of").eqNullSafe(F.col("id")), "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.select(F.col("of").alias("conv_id"), *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
