@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.numbers import percentage
-from tessera.plans import epidemic, housing
+from tessera.plans import daily_series, epidemic, housing
 from tessera.session import output_path
 from tessera.sources.tables import publish_view, read_table, stage, write_named_table
 
@@ -82,6 +82,21 @@ def epidemic_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     return results
 
 
+def clean_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both daily tables into one row per area and day, written to a new folder and read back."""
+    reports = daily_series.merged_reports(read_table(spark, data_dir, "epi_deaths"),
+                                          read_table(spark, data_dir, "epi_vaccinations"))
+    return write_named_table(reports, "clean_daily_reports", output_path(spark, "epidemic", "clean_daily_reports"))
+
+
+def reconcile_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the running and daily counts of the merged reports agree, written to a new folder and read back."""
+    reports = daily_series.merged_reports(read_table(spark, data_dir, "epi_deaths"),
+                                          read_table(spark, data_dir, "epi_vaccinations"))
+    return write_named_table(daily_series.reconcile_report_counts(reports), "reconciled_report_counts",
+                             output_path(spark, "epidemic", "reconciled_report_counts"))
+
+
 def clean_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean the raw sale records and write the cleaned table to a new folder below ``root``, read back."""
     sales = read_table(spark, data_dir, "parcel_sales")

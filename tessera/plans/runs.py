@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import epidemic, housing, jobs, modeling
+from tessera.plans import daily_series, epidemic, housing, jobs, modeling
 from tessera.session import output_path
 from tessera.sources.tables import read_table
 
@@ -322,3 +322,28 @@ def hospital_load_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_occupied_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return housing.owner_occupied_share(_cleaned(spark, data_dir))
+
+
+def clean_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.clean_daily_reports(spark, data_dir)
+
+
+def daily_case_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_series.daily_case_series(_deaths(spark, data_dir))
+
+
+def reconcile_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.reconcile_report_counts(spark, data_dir)
+
+
+def fatality_by_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    reports = daily_series.merged_reports(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+    return daily_series.fatality_by_vaccination_coverage(reports)
+
+
+def outbreak_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_series.outbreak_waves(daily_series.country_series(_deaths(spark, data_dir)))
+
+
+def case_death_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_series.case_death_lag(daily_series.country_series(_deaths(spark, data_dir)))
