@@ -62,3 +62,27 @@ def band(c: Column, bands: Sequence[tuple[str, float, float]], default: str) ->
         cond = c.between(low, high)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default))
+
+
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    """The exact median of non-NULL ``value`` per ``keys`` (NULL matching NULL): the mean of the middle two for an even count.
+
+    Approximate quantiles just below and above the middle fence it in. Rows
+    below the fence are only counted, so no group is ever gathered whole: about a
+    five-hundredth of its values is ranked. ``df`` is read twice.
+    """
+    keys = list(keys)
+    fences = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, [0.499, 0.501], 10000).alias("_fence"))
+    fences = fences.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_n",
+                           F.col("_fence")[0].alias("_low"), F.col("_fence")[1].alias("_high"))
+    same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    near = df.join(fences, same).filter(F.col(value) <= F.col("_high"))
+    below = F.col(value) < F.col("_low")
+    # One row per distinct value inside the fence, and one for everything below it.
+    counted = (near.groupBy(*keys, "_n", F.when(~below, F.col(value)).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_v")))
+    ranked = counted.withColumn("_upto", upto).filter(F.col("_v").isNotNull())
+    lower = F.min(F.when(F.col("_upto") * 2 >= F.col("_n"), F.col("_v")))
+    upper = F.min(F.when(F.col("_upto") * 2 > F.col("_n"), F.col("_v")))
+    return ranked.groupBy(*keys).agg(((lower + upper) / 2).alias(out))

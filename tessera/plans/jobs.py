@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.numbers import percentage
-from tessera.plans import daily_series, epidemic, housing
+from tessera.plans import daily_series, epidemic, housing, market
 from tessera.session import output_path
 from tessera.sources.tables import publish_view, read_table, stage, write_named_table
 
@@ -130,6 +130,12 @@ def store_land_class(cleaned: DataFrame, spark: SparkSession) -> DataFrame:
                              output_path(spark, "sales", "sales_land_class"))
 
 
+def property_register(cleaned: DataFrame) -> DataFrame:
+    """Build the register of homes from cleaned sales, written to a new folder and read back."""
+    return write_named_table(market.property_register(cleaned), "property_register",
+                             output_path(cleaned.sparkSession, "sales", "property_register"))
+
+
 def quarantine(df: DataFrame, name: str) -> DataFrame:
     """Write quarantined rows as their own table, read back; the input is left as it is."""
     return write_named_table(df, name, output_path(df.sparkSession, "quarantine", name))

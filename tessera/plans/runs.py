@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import daily_series, epidemic, housing, jobs, modeling
-from tessera.session import output_path
+from tessera.plans import daily_series, epidemic, housing, jobs, market, modeling
+from tessera.session import output_path, stored
 from tessera.sources.tables import read_table
 
 
@@ -347,3 +347,23 @@ def outbreak_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_death_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_series.case_death_lag(daily_series.country_series(_deaths(spark, data_dir)))
+
+
+def property_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.property_register(_cleaned(spark, data_dir))
+
+
+def allocate_deed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.allocate_deed_prices(stored(_cleaned(spark, data_dir), "cleaned"))
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.comparable_sales(stored(_cleaned(spark, data_dir), "cleaned"))
+
+
+def repeat_sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.repeat_sales_price_index(_cleaned(spark, data_dir))
+
+
+def assessment_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.assessment_ratio_study(stored(market.usable_ratios(_cleaned(spark, data_dir)), "ratios"))
