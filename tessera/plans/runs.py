@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import daily_series, epidemic, housing, jobs, market, modeling
+from tessera.plans import daily_series, epidemic, housing, jobs, market, modeling, owners
 from tessera.session import output_path, stored
 from tessera.sources.tables import read_table
 
@@ -367,3 +367,11 @@ def repeat_sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assessment_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.assessment_ratio_study(stored(market.usable_ratios(_cleaned(spark, data_dir)), "ratios"))
+
+
+def owner_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return owners.owner_networks(_sales(spark, data_dir))
+
+
+def owner_home_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return owners.owner_home_match(_sales(spark, data_dir))
