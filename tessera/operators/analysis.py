@@ -15,19 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:
+def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
+                  sums: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the sum of non-NULL ``value`` over rows of the same ``keys`` with ``order`` not after this row's.
 
     Rows that tie on ``order`` share one value (a RANGE frame), and the total is
     NULL until some row contributes a value. The sum is taken per
     (keys, order) first, so the window sorts one row per distinct order value
     and a key with many repeated rows never lands whole in one task; the
-    per-day totals are then joined back to the rows.
+    per-day totals are then joined back to the rows. Where ``df`` is costly, give
+    the sum of ``value`` per (keys, order) as ``sums``, and ``df`` is computed once.
     """
     keys = list(keys)
-    daily = df.groupBy(*keys, order).agg(F.sum(value).alias("_day_sum"))
+    daily = df.groupBy(*keys, order).agg(F.sum(value).alias(value)) if sums is None else sums
     w = Window.partitionBy(*keys).orderBy(order)
-    totals = daily.select(*keys, order, F.sum("_day_sum").over(w).alias(out))
+    totals = daily.select(*keys, order, F.sum(value).over(w).alias(out))
     return df.join(totals, on=[*keys, order], how="inner")
 
 

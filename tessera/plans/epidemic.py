@@ -361,6 +361,11 @@ def _first_within(counts: DataFrame, order: list[str], n: int) -> DataFrame:
     return first.withColumn("_before", before).filter(F.col("_before") < n).drop("_before")
 
 
+def _first_of_each(rows: DataFrame, keys: list[str], order: list[str], n: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank")
+
+
 def _first_code_pairs(deaths: DataFrame, vaccinations: DataFrame, n: int,
                       keep_countries: bool, keep_vaccinated: bool) -> DataFrame:
     """The first ``n`` rows of the area-code pairing of both tables, with a running sum.
@@ -388,9 +393,13 @@ def _first_code_pairs(deaths: DataFrame, vaccinations: DataFrame, n: int,
     groups = groups.withColumn("cumulative_vaccinations", cumulative)
     first = _first_within(groups, ["location", "date"], n).select(
         "location", "date", "cumulative_vaccinations")
-    pairs = (d.select("iso_code", "continent", "location", "date", "population", "total_deaths")
-             .join(F.broadcast(first), ["location", "date"])
-             .join(v.select("iso_code", "new_vaccinations", "total_vaccinations"), "iso_code"))
+    # Of rows that repeat, none after the first n on either side can reach the result.
+    reports = _first_of_each(
+        d.select("iso_code", "continent", "location", "date", "population", "total_deaths").join(F.broadcast(first), ["location", "date"]),
+        ["iso_code", "location", "date"], ["continent", "population", "total_deaths"], n)
+    doses = _first_of_each(v.select("iso_code", "new_vaccinations", "total_vaccinations"), ["iso_code"],
+                           ["new_vaccinations", "total_vaccinations"], n)
+    pairs = reports.join(doses, "iso_code")
     return pairs.select(*ROLLING).orderBy(*ROLLING_ORDER).limit(n)
 
 
@@ -417,12 +426,20 @@ def vaccinated_staged_rows(deaths: DataFrame, vaccinations: DataFrame, n: int =
 
 
 def vaccinated_percentage_by_date(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """True running vaccination total per country, pairing reports on area code and date."""
+    """True running vaccination total per country, pairing reports on area code and date.
+
+    What each day adds follows from two small tables, the reports counted per
+    area and day and the doses summed likewise, so the full rows are paired once.
+    """
     d = countries(deaths).select("iso_code", "continent", "location", "date", "population",
                                  "total_deaths")
     v = (vaccinations.filter(F.col("new_vaccinations").isNotNull())
          .select("iso_code", "date", "new_vaccinations", "total_vaccinations"))
     pairs = d.join(v, ["iso_code", "date"])
-    totals = running_total(pairs, ["location"], "date", "new_vaccinations", "cumulative_vaccinations")
+    counts = d.groupBy("iso_code", "location", "date").agg(F.count(F.lit(1)).alias("reports"))
+    doses = v.groupBy("iso_code", "date").agg(F.sum("new_vaccinations").alias("doses"))
+    sums = (counts.join(doses, ["iso_code", "date"]).groupBy("location", "date")
+            .agg(F.sum(F.col("reports") * F.col("doses")).alias("new_vaccinations")))
+    totals = running_total(pairs, ["location"], "date", "new_vaccinations", "cumulative_vaccinations", sums)
     return totals.select(*ROLLING, percentage(F.col("cumulative_vaccinations"), F.col("population"))
                          .alias("vaccinated_percentage"))

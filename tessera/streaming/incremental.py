@@ -111,12 +111,12 @@ def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: boo
                       city_counts: bool = False, buckets: int = BUCKETS) -> DataFrame:
     """Merge arriving sale records into a cleaned table at ``<work>/cleaned``.
 
-    Besides the received records, the job keeps two small tables, both
-    partitioned by a hash bucket of the parcel so a batch reads and rewrites
-    only the parcels it names:
+    Besides the received records, the job keeps two small tables, each batch
+    in a folder of its own, and partitioned by a hash bucket of the parcel so
+    that a batch reads only the parcels it names:
 
-    * ``parcel_min``: each parcel's smallest known address, the value the
-      fill gives its address-less records;
+    * ``parcel_min``: the smallest address that each batch held for a parcel; the
+      smallest of them all is what the fill gives its address-less records;
     * ``unfilled``: the (parcel, bucket) of every address-less record, so a
       parcel whose smallest address changes reopens only the buckets holding
       its address-less records.
@@ -142,19 +142,17 @@ def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: boo
         (named.filter(F.col("property_address").isNull()).select("parcel_id", BUCKET, PARCEL_BUCKET)
          .write.mode("overwrite").partitionBy(PARCEL_BUCKET)
          .parquet(f"{unfilled_path}/batch_id={batch_id}"))
-        old_mins = read_if_exists(spark, mins_path)
-        arriving = named.filter(F.col("property_address").isNotNull()).select(
-            "parcel_id", F.col("property_address").alias("_fill"), PARCEL_BUCKET)
-        if old_mins is not None:
-            old_mins = old_mins.filter(F.col(PARCEL_BUCKET).isin(parcel_buckets))
-            arriving = arriving.unionByName(old_mins)
-        new_mins = (arriving.groupBy("parcel_id", PARCEL_BUCKET).agg(F.min("_fill").alias("_fill"))
-                    .checkpoint(eager=True))
-        changed = new_mins
-        if old_mins is not None:
-            changed = (new_mins.join(old_mins.select("parcel_id", F.col("_fill").alias("_old")),
-                                     "parcel_id", "left")
-                       .filter(F.col("_old").isNull() | (F.col("_old") != F.col("_fill"))))
+        (named.filter(F.col("property_address").isNotNull()).groupBy("parcel_id", PARCEL_BUCKET)
+         .agg(F.min("property_address").alias("_fill"))
+         .write.mode("overwrite").partitionBy(PARCEL_BUCKET).parquet(f"{mins_path}/batch_id={batch_id}"))
+        known = read_if_exists(spark, mins_path)
+        if known is None:
+            known = spark.createDataFrame([], f"parcel_id string, _fill string, batch_id bigint, {PARCEL_BUCKET} int")
+        # A batch that is rerun after a stop must find the same addresses changed: its own are not yet known.
+        before, now = F.col("batch_id") < batch_id, F.col("batch_id") == batch_id
+        changed = (known.filter(F.col(PARCEL_BUCKET).isin(parcel_buckets)).groupBy("parcel_id")
+                   .agg(F.min(F.when(before, F.col("_fill"))).alias("_old"), F.min(F.when(now, F.col("_fill"))).alias("_new"))
+                   .filter(F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") < F.col("_old")))))
         unfilled = read_if_exists(spark, unfilled_path)
         reopened = [] if unfilled is None else [
             r[0] for r in unfilled.filter(F.col(PARCEL_BUCKET).isin(parcel_buckets))
@@ -163,9 +161,7 @@ def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: boo
         rows = received_rows(spark, received, PARCEL_SALES, touched)
         their_buckets = sorted(r[0] for r in rows.filter(F.col("parcel_id").isNotNull())
                                .select(bucket_of(F.col("parcel_id"), buckets)).distinct().collect())
-        other = read_if_exists(spark, mins_path)
-        mins = new_mins if other is None else new_mins.unionByName(
-            other.filter(F.col(PARCEL_BUCKET).isin(their_buckets) & ~F.col(PARCEL_BUCKET).isin(parcel_buckets)))
+        mins = (known.filter(F.col(PARCEL_BUCKET).isin(their_buckets)).groupBy("parcel_id").agg(F.min("_fill").alias("_fill")))
         # Cleaning passes unknown columns through, so each record keeps its bucket.
         fresh = housing.clean_with_addresses(rows, mins)
         replace_buckets(fresh, cleaned_path)
@@ -173,8 +169,6 @@ def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: boo
             city = F.col("property_split_city")
             replace_buckets(spark.read.parquet(cleaned_path).filter(F.col(BUCKET).isin(touched))
                             .groupBy(BUCKET, city.alias("city")).agg(F.count(city).alias("property_count")), counts_path)
-        # The addresses come last: after a stop, the same batch finds the same ones changed.
-        replace_partitions(new_mins, mins_path, PARCEL_BUCKET)
 
     _start(read_sales_stream(spark, source_dir), handle, f"{work}/checkpoint", once)
     return _read_result(spark, cleaned_path)

@@ -162,3 +162,12 @@ def test_text_to_int_edge_cases(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(text_to_int("t")).collect()]
     assert got == [12, 0, 0, -3, 4, None, None, None, None, None]
+
+
+def test_capped_pairs_of_repeated_reports(spark, deaths, vaccinations):
+    # Every report three times: the first rows stay the first of all pairs, however few are asked for.
+    d, v = deaths.union(deaths).union(deaths), vaccinations.union(vaccinations).union(vaccinations)
+    whole = epidemic.rolling_vaccinations(d, v, 1000).collect()
+    assert len(whole) == 3 * 3 * 6
+    for n in (1, 2, 5, 7, 20):
+        assert epidemic.rolling_vaccinations(d, v, n).collect() == whole[:n]

@@ -54,3 +54,9 @@ def test_dedup_cuts_groups_before_the_shuffle(spark, sf):
     ops = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
     first_limit = ops.index("WindowGroupLimit")
     assert "Exchange" in ops[first_limit:]
+
+
+def test_dated_totals_pair_the_full_rows_once(spark, sf):
+    plan = formatted_plan(runs.vaccinated_percentage_by_date(spark, sf))
+    assert len(re.findall(r"ReadSchema: struct<[^>]*total_vaccinations", plan)) == 1
+    assert len(re.findall(r"ReadSchema: struct<[^>]*total_deaths", plan)) == 1

@@ -116,8 +116,9 @@ def test_cleaning_restart_counts_nothing_twice(spark, tmp_path):
     assert same_rows(rows_of_spark(counts), rows_of_spark(housing.city_counts(expected)))
 
 
-@pytest.mark.parametrize("stop_at", [0, 1, 2])
-def test_cleaning_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch, stop_at):
+@pytest.mark.parametrize("stop_at", [0, 1])
+@pytest.mark.parametrize("inside", [False, True])
+def test_cleaning_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch, stop_at, inside):
     rows = sale_rows()
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
     write_files(spark, rows[:5], PARCEL_SALES, src, [5])
@@ -128,6 +129,10 @@ def test_cleaning_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch, sto
     def stopping(*args):
         calls.append(args)
         if len(calls) == stop_at + 1:
+            if inside:  # the old partitions are gone, the new ones not yet in place
+                df, path, column = args
+                for row in df.select(column).distinct().collect():
+                    df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")
             raise RuntimeError("stopped by the test")
         write(*args)
 
