@@ -94,7 +94,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document's tokens stand in training sequences of up to 8192 tokens."""
+    """Training sequences of up to 8192 tokens: their ids, and the documents they come from."""
     return pack_documents(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

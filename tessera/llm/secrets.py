@@ -83,16 +83,22 @@ def _random_parts(text: str, start: int, end: int, vocabulary, most_chars: float
 
 def find_in(text: str, vocabulary, most_chars: float = 2.0) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in a text, by start; random strings don't overlap the others."""
-    found = []
+    assigned = []
     if ":" in text or "=" in text:
         form, least, group = KNOWN["assign"]
-        found += [("assign", *m.span()) for m in form.finditer(text) if len(m[group]) >= least]
+        assigned = [("assign", *m.span()) for m in form.finditer(text) if len(m[group]) >= least]
+    found, first = [*assigned], 0
     for run in _LONG.finditer(text):  # whatever the other kinds match lies within one of these
         mine = []
         for kind in ("access", "hex"):
             form, least, _ = KNOWN[kind]
             mine += [(kind, *m.span()) for m in form.finditer(text, *run.span()) if len(m[0]) >= least]
-        known = mine + [f for f in found if f[0] == "assign" and f[1] < run.end() and run.start() < f[2]]
+        while first < len(assigned) and assigned[first][2] <= run.start():  # both come in order
+            first += 1
+        after = first
+        while after < len(assigned) and assigned[after][1] < run.end():
+            after += 1
+        known = mine + assigned[first:after]
         found += mine
         for start, end in _between(*run.span(), [f[1:] for f in known]):
             whole = is_random(text[start:end], vocabulary, most_chars)

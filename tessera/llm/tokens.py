@@ -204,18 +204,3 @@ def read_token_table(table: DataFrame) -> DataFrame:
     return (table.join(F.broadcast(starts), "shard")
             .select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "words")
             .mapInArrow(_unpack, "doc_id bigint, start bigint, n_tokens bigint, ids binary"))
-
-
-def token_counts(docs: DataFrame, tokenizer: str, *, end_token: bool = True) -> DataFrame:
-    """(doc_id, n_tokens) of rows (doc_id, text), counting an end token for each document unless told otherwise."""
-    with open(tokenizer, encoding="utf-8") as f:
-        sent = docs.sparkSession.sparkContext.broadcast(f.read())
-
-    def run(batches):
-        encoder = _encoder(sent.value)
-        for batch in batches:
-            for row, to, data, offsets in text_slices(batch.column(1)):
-                count = encoder.encode(data, offsets)[1] + int(end_token)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, to - row), pa.array(count)], ["doc_id", "n_tokens"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_tokens bigint")

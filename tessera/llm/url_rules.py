@@ -50,25 +50,26 @@ def url_tokens(url: Column) -> Column:
         F.array().cast("array<string>"))
 
 
-def mine_rules(judged: DataFrame, *, support: float = 0.005, confidence: float = 0.9, least: int = 20, most_tokens: int = 3) -> DataFrame:
+def mine_rules(judged: DataFrame, *, support: float = 0.005, confidence: float = 0.9) -> DataFrame:
     """(tokens, key) of combinations that mean ``block``, from rows (tokens, verdict).
 
-    A combination of at most ``most_tokens`` tokens counts if it occurs in
-    at least ``least`` blocked URLs that are the share ``support`` of all or more, and if at least
-    the share ``confidence`` of its URLs are blocked. ``key`` is its rarest
-    token. No rows, or none blocked, give no rules.
+    A combination counts if it occurs in the share ``support`` of all URLs, all
+    of these blocked, and in two at least, and if at least the share ``confidence``
+    of its URLs are blocked. Those that hold a token which is a rule by itself
+    are left out, since they add nothing. ``key`` is the rarest token of each. No
+    rows, or none blocked, give no rules.
     """
-    spark = judged.sparkSession
-    none = spark.createDataFrame([], "tokens array<string>, key string")
     n, blocked = judged.agg(F.count("*"), F.count_if(F.col("verdict") == "block")).first()
-    if blocked < least:
-        return none
+    if not blocked:
+        return judged.sparkSession.createDataFrame([], "tokens array<string>, key string")
     baskets = judged.select(F.when(F.col("verdict") == "block", F.array_append("tokens", F.lit(_BLOCKED))).otherwise(F.col("tokens")).alias("items"))
-    mined = FPGrowth(itemsCol="items", minSupport=max(support, least / n), minConfidence=confidence).fit(baskets)
-    rules = (mined.associationRules.where(F.col("consequent")[0] == _BLOCKED).where(F.size("antecedent") <= most_tokens)
-             .select(F.col("antecedent").alias("tokens")))
+    mined = FPGrowth(itemsCol="items", minSupport=min(1.0, max(support, 2 / n)), minConfidence=confidence).fit(baskets)
+    rules = stored(mined.associationRules.where(F.col("consequent")[0] == _BLOCKED).select(F.col("antecedent").alias("tokens")), "url-rules")
+    parts = rules.select("tokens", F.explode("tokens").alias("token"))
+    alone = rules.where(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"))
+    covered = parts.where(F.size("tokens") > 1).join(alone, "token", "left_semi").select("tokens").distinct()
     often = judged.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    rarest = (rules.select("tokens", F.explode("tokens").alias("token")).join(often, "token")
+    rarest = (parts.join(covered, "tokens", "left_anti").join(often, "token")
               .groupBy("tokens").agg(F.min_by("token", F.struct("count", "token")).alias("key")))
     return stored(rarest, "url-rules")
 

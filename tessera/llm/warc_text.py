@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<head\b[^>]*>.*?</head\s*>|<(script|style|template|noscript)\b[^>]*>.*?(?:</\1\s*>|$)")
+_HIDDEN = re.compile(r"(?i)<!--|<(head|script|style|template|noscript)\b[^>]*>")
+_END = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("head", "script", "style", "template", "noscript", "title")}
 #: A head without an end tag ends before the first thing that can't stand in it.
 _OPEN_HEAD = re.compile(r"(?is)<head\b[^>]*>(?:\s+|</?(?:meta|link|base)\b[^>]*>|<title\b[^>]*>.*?</title\s*>)*")
 _BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|pre|blockquote|title|hr)\b[^>]*>")
 _TAG = re.compile(r"(?s)<[a-zA-Z/!?][^>]*>")
 _TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
+_ANCHOR = re.compile(r"(?i)<a\b[^>]*>")
 _LINK = re.compile(r"""(?is)<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _CHARSET = re.compile(r"(?i)charset\s*=\s*\"?([\w.:-]+)")
 _RECORDS = ("type string, record_id string, refers_to string, target_uri string, date string, content_type string, "
@@ -40,12 +42,57 @@ def split_response(block: bytes) -> tuple[str, str]:
         return head, body.decode("utf-8", "replace")
 
 
+def _tagged(page: str) -> int:
+    """Where the last tag ends. Up to there every tag is closed, so a search for one never runs on in vain."""
+    return page.rfind(">") + 1
+
+
+def _titled(page: str) -> int:
+    """Where the last title ends, 0 without one."""
+    return max((m.end() for m in _END["title"].finditer(page)), default=0)
+
+
+def _shown(page: str) -> str:
+    """The page without comments, scripts, styles and closed heads."""
+    out, at, end, heads = [], 0, _tagged(page), True
+    while m := _HIDDEN.search(page, at, end):
+        kind = m[1].lower() if m[1] else None
+        if kind is None:
+            stop = page.find("-->", m.end()) + 3
+            stop = stop if stop > 2 else len(page)
+        elif kind == "head":
+            close = _END[kind].search(page, m.end()) if heads else None
+            if not close:  # nor will any later one be closed
+                heads = False
+                out += [page[at:m.end()], " "]
+                at = m.end()
+                continue
+            stop = close.end()
+        else:
+            close = _END[kind].search(page, m.end())
+            stop = close.end() if close else len(page)
+        out += [page[at:m.start()], " "]
+        at = stop
+    rest = page[at:]
+    return "".join([*out, rest[:rest.find("<!--")] if "<!--" in rest[max(0, end - at):] else rest])
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line for each block of text."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", re.sub(r"\s+", " ", _OPEN_HEAD.sub(" ", _HIDDEN.sub(" ", page))))))
+    page = _shown(page)
+    cut = _titled(page)
+    page = re.sub(r"\s+", " ", _OPEN_HEAD.sub(" ", page[:cut]) + page[cut:])
+    cut = _tagged(page)
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", page[:cut])) + page[cut:])
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
+def links(page: str) -> list[str]:
+    """Targets of all links, in order."""
+    found = (_LINK.match(page, m.start()) for m in _ANCHOR.finditer(page, 0, _tagged(page)))
+    return [html.unescape(next(g for g in m.groups() if g is not None)) for m in found if m]
+
+
 def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
@@ -71,11 +118,10 @@ def _record(kind: str, content_type: str, block: str, source: dict) -> dict:
 def derive(source: dict) -> list[dict]:
     """The metadata and the conversion record of one response."""
     head, page = split_response(source["block"] or b"")
-    title = _TITLE.search(page)
-    links = [html.unescape(next(g for g in m.groups() if g is not None)) for m in _LINK.finditer(page)]
+    title = _TITLE.search(page, 0, _titled(page))
     lines = [("http-header", x) for x in head.split("\r\n") if x]
     lines += [("title", html.unescape(title[1]))] if title else []
-    lines += [("outlink", x) for x in dict.fromkeys(links)]
+    lines += [("outlink", x) for x in dict.fromkeys(links(page))]
     metadata = "".join(f"{k}: {_one_line(v)}\r\n" for k, v in lines)
     return [_record("metadata", "application/warc-fields", metadata, source), _record("conversion", "text/plain", plain_text(page), source)]
 
@@ -102,6 +148,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Write the records as WARC files, one for each partition, gzipped."""
+    """Write the records as WARC files, one for each partition, not compressed.
+
+    Spark would compress a whole file at once, and readers of compressed archives need each record by itself.
+    """
     record = F.concat("header", "block", F.lit("\r\n"))  # the writer adds the second line end that closes a record
-    records.select(record).write.text(path, compression="gzip", lineSep="\r\n")
+    records.select(record).write.text(path, lineSep="\r\n")

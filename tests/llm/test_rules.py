@@ -1,15 +1,15 @@
 """Learnt rules, URL rules, archive records and components."""
 
-import gzip
+import itertools
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tessera.operators.graphs import connected_components
 from tessera.llm.rule_classifier import fit_rules
 from tessera.llm.statistics import text_statistics, with_statistics
-from tessera.llm.url_rules import Rule, judge_urls
+from tessera.llm.url_rules import Rule, judge_urls, mine_rules
 from tessera.llm.warc_text import derive_records, plain_text, write_records
-from pyspark.sql import functions as F
+from tessera.operators.graphs import connected_components
 
 
 def test_rule_model_on_held_out_texts(spark):
@@ -46,7 +46,7 @@ def test_archive_records_refer_to_their_source(spark, tmp_path):
     assert text.block == "T & t\nOne\ntwo é" and text.source_digest == "sha1:X" and text.content_length == len(text.block.encode())
     assert "outlink: /l\r\n" in meta.block and "http-header: Content-Type: text/html\r\n" in meta.block
     write_records(records.coalesce(1), str(tmp_path / "warc"))
-    stored = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "warc").glob("part-*"))
+    stored = b"".join(f.read_bytes() for f in (tmp_path / "warc").glob("part-*"))
     assert stored == b"".join(f"{r.header}{r.block}\r\n\r\n".encode() for r in records.collect())
 
 
@@ -59,3 +59,23 @@ def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+
+
+def test_mined_combinations_against_all_subsets(spark):
+    """Invented URLs, judged by whether they hold the tokens a, b, c and d together, or e."""
+    r = np.random.default_rng(3)
+    urls = [sorted({*r.choice(list("abcdefgh"), r.integers(1, 8))}) for _ in range(400)]
+    verdict = ["block" if {*"abcd"} <= {*u} or "e" in u else "allow" for u in urls]
+    mined = mine_rules(spark.createDataFrame(list(zip(urls, verdict)), "tokens array<string>, verdict string"), support=0.02).collect()
+    rules = []
+    for size in range(1, 9):
+        for part in map(set, itertools.combinations("abcdefgh", size)):
+            hits = [v for u, v in zip(urls, verdict) if part <= {*u}]
+            n = hits.count("block")
+            if n >= 0.02 * len(urls) and n >= 0.9 * len(hits):
+                rules.append(part)
+    alone = {x for p in rules if len(p) == 1 for x in p}
+    expected = {tuple(sorted(p)) for p in rules if len(p) == 1 or not p & alone}
+    assert {tuple(sorted(m.tokens)) for m in mined} == expected and ("a", "b", "c", "d") in expected
+    assert all(m.key in m.tokens for m in mined)
+    assert mine_rules(spark.createDataFrame([], "tokens array<string>, verdict string")).count() == 0
