@@ -47,17 +47,6 @@ def split_first(c: Column, sep: str) -> tuple[Column, Column]:
     return head, tail
 
 
-def part_from_right(c: Column, n: int, max_parts: int = 4, seps: str = ",.") -> Column:
-    """The ``n``-th part of ``c`` counted from the right, splitting at any character of ``seps``.
-
-    NULL when the part is missing or empty, and for every part when ``c`` has
-    more than ``max_parts`` parts.
-    """
-    parts = F.split(c, "[" + "".join("\\" + s for s in seps) + "]", -1)
-    return F.when(F.size(parts) <= max_parts,
-                  F.nullif(F.try_element_at(parts, F.lit(-n)), F.lit("")))
-
-
 def split_from_right(df: DataFrame, col: str, outputs: Mapping[str, int], max_parts: int = 4,
                      seps: str = ",.") -> DataFrame:
     """Add one column per ``outputs`` entry: the n-th part of ``col`` counted from the right.

@@ -45,13 +45,6 @@ def fresh_location(root: str) -> str:
     return f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as Parquet in a new folder below ``root`` and read it back."""
-    location = fresh_location(root)
-    df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
-
-
 def write_named_table(df: DataFrame, name: str, root: str) -> DataFrame:
     """Write ``df`` in a new folder below ``root`` and point catalog table ``name`` at it.
 
