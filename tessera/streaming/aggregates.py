@@ -7,10 +7,11 @@ after its day or week has passed still amends that row. The state holds one
 row per key (per date, or per area and week), not per report.
 
 Each micro-batch emits only the keys whose totals changed (update mode) and
-writes them to a folder of its own. A key's current totals are those of the
-last batch that holds it. A batch never touches what others wrote, and one
-that is rerun after a stop replaces only its own folder, so a stop at any
-moment neither loses nor doubles anything.
+writes them to a folder of its own, with those of some earlier batches (see
+``batches``), so that the folders to read stay few. A key's current totals are
+those of the last batch that holds it. A batch never touches what others
+wrote, and one that is rerun after a stop replaces only its own folder, so a
+stop at any moment neither loses nor doubles anything.
 """
 
 from __future__ import annotations
@@ -20,8 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import percentage, text_to_int
 from tessera.sources.schemas import EPI_DEATHS
-
-BATCH = "_batch"
+from tessera.streaming.batches import BATCH, finished_batches, newest, read_batches, write_batch
 
 
 def read_reports(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -30,23 +30,21 @@ def read_reports(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
             .parquet(source_dir))
 
 
-def _run(totals: DataFrame, checkpoint: str, output_path: str, once: bool) -> None:
+def _run(totals: DataFrame, keys: list[str], checkpoint: str, output_path: str, once: bool) -> DataFrame:
+    """Run the stream and return each key's totals from the last batch that changed them."""
+    totals = totals.withColumn(BATCH, F.lit(0).cast("bigint"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path}/{BATCH}={batch_id}")
+        batch = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        write_batch(batch, output_path, batch_id, lambda rows: newest(rows, keys))
 
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
     query = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
         query.awaitTermination()
-
-
-def current_totals(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
-    """Each key's totals from the last batch that changed them."""
-    rows = spark.read.parquet(output_path)
-    values = [c for c in rows.columns if c not in (*keys, BATCH)]
-    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("last"))
-    return last.select(*keys, "last.*")
+    spark = totals.sparkSession
+    return newest(read_batches(spark, output_path, totals.schema, finished_batches(spark, checkpoint)), keys).drop(BATCH)
 
 
 def global_daily_totals_stream(reports: DataFrame) -> DataFrame:
@@ -74,12 +72,12 @@ def weekly_location_totals_stream(reports: DataFrame) -> DataFrame:
 def run_global_daily_totals(spark: SparkSession, source_dir: str, checkpoint: str, output_path: str,
                             once: bool = True, files_per_batch: int = 1) -> DataFrame:
     """Keep the worldwide daily totals at ``output_path`` current; with ``once``, process what has arrived."""
-    _run(global_daily_totals_stream(read_reports(spark, source_dir, files_per_batch)), checkpoint, output_path, once)
-    return current_totals(spark, output_path, ["date"])
+    totals = global_daily_totals_stream(read_reports(spark, source_dir, files_per_batch))
+    return _run(totals, ["date"], checkpoint, output_path, once)
 
 
 def run_weekly_location_totals(spark: SparkSession, source_dir: str, checkpoint: str, output_path: str,
                                once: bool = True, files_per_batch: int = 1) -> DataFrame:
     """Keep the weekly per-area totals at ``output_path`` current; with ``once``, process what has arrived."""
-    _run(weekly_location_totals_stream(read_reports(spark, source_dir, files_per_batch)), checkpoint, output_path, once)
-    return current_totals(spark, output_path, ["iso_code", "week_start"])
+    totals = weekly_location_totals_stream(read_reports(spark, source_dir, files_per_batch))
+    return _run(totals, ["iso_code", "week_start"], checkpoint, output_path, once)

@@ -4,22 +4,15 @@ Sale cleaning and the date-joined running vaccination totals are not sums
 that a state store can keep: a late record can fill an earlier record's
 address, make it a duplicate, or shift every later running total of its
 area. These jobs therefore merge each micro-batch into the derived table by
-recomputing only the groups the batch touches:
-
-* Every row is assigned a hash bucket of the key that decides its result
-  (the sale for sale records, the location for vaccination totals), so all
-  rows of one result share a bucket.
-* Each batch's raw rows are recorded under ``received/batch_id=<id>``,
-  replacing any partial copy of the same batch, so a batch that is rerun
-  after a stop is recorded once.
-* The buckets the batch touches are recomputed from every row received for
-  them, and replace those buckets of the derived table by dynamic partition
-  overwrite. Buckets the batch does not touch are not read or written.
-
-The streaming checkpoint records which files each batch read, so a restart
-reruns an unfinished batch with the same rows: nothing is lost and nothing is
-counted twice. After every batch the derived table equals the batch job over
-all rows received so far.
+recomputing only the sales or locations that the batch concerns, from every
+row received for them. Their new rows carry the batch's number, and the last
+batch that wrote a sale or location counts.
+
+The streaming checkpoint records which files each batch read, and a batch
+writes only folders of its own (see ``batches``), so a restart reruns an
+unfinished batch with the same rows and the same earlier results: nothing is
+lost and nothing is counted twice. After every batch the derived table equals
+the batch job over all rows received so far.
 """
 
 from __future__ import annotations
@@ -28,65 +21,28 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tessera.operators.cleaning import group_minimum
 from tessera.plans import housing
 from tessera.plans.epidemic import vaccinated_percentage_by_date
 from tessera.sources.schemas import EPI_DEATHS, EPI_VACCINATIONS, PARCEL_SALES
-from tessera.sources.tables import read_if_exists
+from tessera.streaming.batches import BATCH, finished_batches, newest, read_batches, write_batch
 
-BUCKETS = 64
-BUCKET = "_bucket"
+SALE = "_sale"
 
 
-def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
-    """A stable hash bucket of ``key`` in [0, buckets)."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-PARCEL_BUCKET = "_parcel_bucket"
-
-
-def sale_bucket_key() -> Column:
-    """What every record of one sale shares, whether or not its address is filled.
+def sale_key() -> Column:
+    """A hash of what every record of one sale shares, whether or not its address is filled.
 
     Duplicates agree on parcel, price, sale day and deed (and on the address,
     which the fill may supply), so the records of one duplicate group share
-    this key. A parcel with many sales spreads over many buckets, since its
-    sales differ in price, day and deed. Zero prices are normalised so that
-    -0.0 and 0.0, which compare equal, hash alike.
+    this key. Two sales whose hashes collide are recomputed together, which
+    changes nothing. Zero prices are normalised so that -0.0 and 0.0, which
+    compare equal, hash alike.
     """
     price = F.when(F.col("sale_price") == 0, F.lit(0.0)).otherwise(F.col("sale_price"))
-    return F.concat_ws("\u0001", F.col("parcel_id"), price.cast("string"),
-                       F.to_date("sale_date").cast("string"), F.col("legal_reference"),
-                       F.col("parcel_id").isNull().cast("string"))
-
-
-def by_bucket(df: DataFrame, column: str) -> DataFrame:
-    """Gather the rows of a bucket before a partitioned write, so that it gets few files; Spark splits large buckets."""
-    return df.hint("rebalance", F.col(column))
-
-
-def record_batch(batch: DataFrame, batch_id: int, received_path: str) -> list[int]:
-    """Record one batch's rows (with their bucket) and return the buckets it touches."""
-    by_bucket(batch, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{received_path}/batch_id={batch_id}")
-    return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-
-
-def received_rows(spark: SparkSession, received_path: str, schema, buckets: list[int]) -> DataFrame:
-    """All rows received so far in ``buckets`` (partition-pruned), with their bucket."""
-    rows = spark.read.parquet(received_path).filter(F.col(BUCKET).isin(buckets))
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema], BUCKET)
-
-
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace the ``column`` partitions present in ``df`` at ``path``; other partitions stay as they are."""
-    (by_bucket(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-
-
-def replace_buckets(df: DataFrame, result_path: str) -> None:
-    """Replace the buckets present in ``df`` at ``result_path``; other buckets stay as they are."""
-    replace_partitions(df, result_path, BUCKET)
+    return F.xxhash64("parcel_id", price, F.to_date("sale_date"), "legal_reference", F.col("parcel_id").isNull())
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -103,118 +59,113 @@ def read_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int
             .parquet(source_dir))
 
 
-def _read_result(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+# Sales ----------------------------------------------------------------------
+
+RECEIVED_SALES = T.StructType([*PARCEL_SALES.fields, T.StructField(SALE, T.LongType())])
+ADDRESSES = "parcel_id string, _fill string"
+CITY_COUNTS = "city string, sales bigint, property_count bigint"
+
+
+def _cleaned_schema(spark: SparkSession) -> T.StructType:
+    none = housing.clean_with_addresses(spark.createDataFrame([], RECEIVED_SALES), spark.createDataFrame([], ADDRESSES))
+    return T.StructType([*none.schema.fields, T.StructField(BATCH, T.LongType())])
+
+
+def _smallest(addresses: DataFrame) -> DataFrame:
+    return addresses.groupBy("parcel_id").agg(F.min("_fill").alias("_fill"))
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("city").agg(*[F.sum(c).alias(c) for c in ("sales", "property_count")])
+
+
+def _counted(cleaned: DataFrame, sign: int) -> DataFrame:
+    """Sales per city, to add (1) or to take off (-1)."""
+    city = F.col("property_split_city")
+    return cleaned.groupBy(city.alias("city")).agg(
+        (F.count(F.lit(1)) * sign).alias("sales"), (F.count(city) * sign).alias("property_count"))
 
 
 def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: bool = True,
-                      city_counts: bool = False, buckets: int = BUCKETS) -> DataFrame:
-    """Merge arriving sale records into a cleaned table at ``<work>/cleaned``.
-
-    Besides the received records, the job keeps two small tables, each batch
-    in a folder of its own, and partitioned by a hash bucket of the parcel so
-    that a batch reads only the parcels it names:
-
-    * ``parcel_min``: the smallest address that each batch held for a parcel; the
-      smallest of them all is what the fill gives its address-less records;
-    * ``unfilled``: the (parcel, bucket) of every address-less record, so a
-      parcel whose smallest address changes reopens only the buckets holding
-      its address-less records.
-
-    A batch recomputes the buckets of its own records and the reopened
-    buckets. With ``city_counts``, ``<work>/city_counts`` also
-    holds the sales per bucket and property city, replaced with the bucket. Returns the cleaned table. A
-    batch rewrites only the buckets it touches, so ``buckets`` should grow
-    with the table; it is fixed for the life of a ``work`` folder.
+                      city_counts: bool = False) -> DataFrame:
+    """Merge arriving sale records into a cleaned table below ``work``, and return that table.
+
+    Besides the received records, the job keeps each parcel's smallest address,
+    which the fill gives to its address-less records. A batch recomputes the
+    sales of its own records, and those with address-less records of parcels
+    whose smallest address it changes. With ``city_counts`` it also keeps, per
+    property city, how many sales each batch added and took off.
     """
-    received, cleaned_path = f"{work}/received", f"{work}/cleaned"
-    mins_path, unfilled_path, counts_path = f"{work}/parcel_min", f"{work}/unfilled", f"{work}/city_counts"
+    received, addresses, cleaned, counts = (f"{work}/{name}" for name in ("received", "addresses", "cleaned", "city_counts"))
+    schema = _cleaned_schema(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumns({BUCKET: bucket_of(sale_bucket_key(), buckets),
-                                   PARCEL_BUCKET: bucket_of(F.col("parcel_id"), buckets)})
-        touched = record_batch(batch.drop(PARCEL_BUCKET), batch_id, received)
-        if not touched:
-            return
-        named = batch.filter(F.col("parcel_id").isNotNull())
-        parcel_buckets = sorted(r[0] for r in named.select(PARCEL_BUCKET).distinct().collect())
-        # Record the batch's address-less records, then find parcels whose smallest address changes.
-        (named.filter(F.col("property_address").isNull()).select("parcel_id", BUCKET, PARCEL_BUCKET)
-         .write.mode("overwrite").partitionBy(PARCEL_BUCKET)
-         .parquet(f"{unfilled_path}/batch_id={batch_id}"))
-        (named.filter(F.col("property_address").isNotNull()).groupBy("parcel_id", PARCEL_BUCKET)
-         .agg(F.min("property_address").alias("_fill"))
-         .write.mode("overwrite").partitionBy(PARCEL_BUCKET).parquet(f"{mins_path}/batch_id={batch_id}"))
-        known = read_if_exists(spark, mins_path)
-        if known is None:
-            known = spark.createDataFrame([], f"parcel_id string, _fill string, batch_id bigint, {PARCEL_BUCKET} int")
-        # A batch that is rerun after a stop must find the same addresses changed: its own are not yet known.
-        before, now = F.col("batch_id") < batch_id, F.col("batch_id") == batch_id
-        changed = (known.filter(F.col(PARCEL_BUCKET).isin(parcel_buckets)).groupBy("parcel_id")
-                   .agg(F.min(F.when(before, F.col("_fill"))).alias("_old"), F.min(F.when(now, F.col("_fill"))).alias("_new"))
-                   .filter(F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") < F.col("_old")))))
-        unfilled = read_if_exists(spark, unfilled_path)
-        reopened = [] if unfilled is None else [
-            r[0] for r in unfilled.filter(F.col(PARCEL_BUCKET).isin(parcel_buckets))
-            .join(changed.select("parcel_id"), "parcel_id").select(BUCKET).distinct().collect()]
-        touched = sorted(set(touched) | set(reopened))
-        rows = received_rows(spark, received, PARCEL_SALES, touched)
-        their_buckets = sorted(r[0] for r in rows.filter(F.col("parcel_id").isNotNull())
-                               .select(bucket_of(F.col("parcel_id"), buckets)).distinct().collect())
-        mins = (known.filter(F.col(PARCEL_BUCKET).isin(their_buckets)).groupBy("parcel_id").agg(F.min("_fill").alias("_fill")))
-        # Cleaning passes unknown columns through, so each record keeps its bucket.
-        fresh = housing.clean_with_addresses(rows, mins)
-        replace_buckets(fresh, cleaned_path)
+        batch = batch.withColumn(SALE, sale_key())
+        write_batch(batch, received, batch_id)
+        fills = group_minimum(batch, "parcel_id", "property_address")
+        write_batch(fills, addresses, batch_id, _smallest)
+        before = _smallest(read_batches(spark, addresses, ADDRESSES, batch_id)).withColumnRenamed("_fill", "_old")
+        changed = fills.join(before, "parcel_id", "left").filter(F.col("_old").isNull() | (F.col("_fill") < F.col("_old")))
+        rows = read_batches(spark, received, RECEIVED_SALES, batch_id + 1)
+        reopened = rows.filter(F.col("property_address").isNull()).join(changed, "parcel_id", "left_semi")
+        concerned = batch.select(SALE).union(reopened.select(SALE)).distinct()
+        known = _smallest(read_batches(spark, addresses, ADDRESSES, batch_id + 1))
+        # Cleaning passes unknown columns through, so each record keeps its sale's key.
+        fresh = housing.clean_with_addresses(rows.join(concerned, SALE, "left_semi").select(*RECEIVED_SALES.names), known)
+        write_batch(fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint")), cleaned, batch_id, lambda r: newest(r, [SALE]))
         if city_counts:
-            city = F.col("property_split_city")
-            replace_buckets(spark.read.parquet(cleaned_path).filter(F.col(BUCKET).isin(touched))
-                            .groupBy(BUCKET, city.alias("city")).agg(F.count(city).alias("property_count")), counts_path)
+            now = read_batches(spark, cleaned, schema, batch_id + 1).filter(F.col(BATCH) == batch_id)
+            replaced = newest(read_batches(spark, cleaned, schema, batch_id).join(now.select(SALE), SALE, "left_semi"), [SALE])
+            write_batch(_add_counts(_counted(now, 1).union(_counted(replaced, -1))), counts, batch_id, _add_counts)
 
-    _start(read_sales_stream(spark, source_dir), handle, f"{work}/checkpoint", once)
-    return _read_result(spark, cleaned_path)
+    checkpoint = f"{work}/checkpoint"
+    _start(read_sales_stream(spark, source_dir), handle, checkpoint, once)
+    return newest(read_batches(spark, cleaned, schema, finished_batches(spark, checkpoint)), [SALE]).drop(SALE, BATCH)
 
 
 def latest_city_counts(spark: SparkSession, work: str) -> DataFrame:
-    """Sales per property city, summed over the buckets of the cleaned table."""
-    return spark.read.parquet(f"{work}/city_counts").groupBy("city").agg(F.sum("property_count").alias("property_count"))
+    """Sales per property city, from what the batches added and took off."""
+    added = read_batches(spark, f"{work}/city_counts", CITY_COUNTS, finished_batches(spark, f"{work}/checkpoint"))
+    return _add_counts(added).filter(F.col("sales") > 0).select("city", "property_count")
+
+
+# Vaccinations ---------------------------------------------------------------
+
+DEATHS_COLUMNS = ["iso_code", "continent", "location", "date", "population", "total_deaths"]
+VACCINATIONS_COLUMNS = ["iso_code", "continent", "location", "date", "new_vaccinations", "total_vaccinations"]
+CODES = "iso_code string, location string"
 
 
 def run_rolling_vaccinations(spark: SparkSession, deaths_dir: str, vaccinations_dir: str,
-                             work: str, once: bool = True, files_per_batch: int = 1,
-                             buckets: int = BUCKETS) -> DataFrame:
+                             work: str, once: bool = True, files_per_batch: int = 1) -> DataFrame:
     """Keep the date-joined running vaccination totals current as both report streams arrive.
 
-    A location's total runs over all its area codes. Death reports and results
-    are bucketed by location and vaccination reports by area code;
-    ``<work>/codes`` says which location buckets use a code. A late report of
-    either kind rewrites the buckets of the locations it counts for, revising
-    the running totals of their later dates.
+    A location's total runs over all its area codes, and ``<work>/codes`` says
+    which they are. A late report of either kind recomputes the locations that
+    use its code, revising the running totals of their later dates.
     """
-    d_cols = ["iso_code", "continent", "location", "date", "population", "total_deaths"]
-    v_cols = ["iso_code", "continent", "location", "date", "new_vaccinations", "total_vaccinations"]
     d = (spark.readStream.schema(EPI_DEATHS).option("maxFilesPerTrigger", files_per_batch)
-         .parquet(deaths_dir).select(*d_cols).withColumn("_src", F.lit("d")))
+         .parquet(deaths_dir).select(*DEATHS_COLUMNS).withColumn("_src", F.lit("d")))
     v = (spark.readStream.schema(EPI_VACCINATIONS).option("maxFilesPerTrigger", files_per_batch)
-         .parquet(vaccinations_dir).select(*v_cols).withColumn("_src", F.lit("v")))
-    key = F.when(F.col("_src") == "d", F.col("location")).otherwise(F.col("iso_code"))
-    both = d.unionByName(v, allowMissingColumns=True).withColumn(BUCKET, bucket_of(key, buckets))
-    received, codes_path, result_path = f"{work}/received", f"{work}/codes", f"{work}/result"
+         .parquet(vaccinations_dir).select(*VACCINATIONS_COLUMNS).withColumn("_src", F.lit("v")))
+    both = d.unionByName(v, allowMissingColumns=True)
+    received, codes, result = f"{work}/received", f"{work}/codes", f"{work}/result"
+    none = [spark.createDataFrame([], s) for s in (EPI_DEATHS, EPI_VACCINATIONS)]
+    schema = T.StructType([*vaccinated_percentage_by_date(*none).schema.fields, T.StructField(BATCH, T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not record_batch(batch, batch_id, received):
-            return
-        (batch.filter(F.col("_src") == "d").select("iso_code", BUCKET).distinct()
-         .write.mode("overwrite").parquet(f"{codes_path}/batch_id={batch_id}"))
-        codes = spark.read.parquet(codes_path).select("iso_code", BUCKET).distinct()
-        touched = [r[0] for r in codes.join(batch.select("iso_code"), "iso_code", "left_semi")
-                   .select(BUCKET).distinct().collect()]
-        their_codes = [r[0] for r in codes.filter(F.col(BUCKET).isin(touched))
-                       .select(bucket_of(F.col("iso_code"), buckets)).distinct().collect()]
-        rows = spark.read.parquet(received)
-        deaths = rows.filter((F.col("_src") == "d") & F.col(BUCKET).isin(touched))
-        vaccinations = rows.filter((F.col("_src") == "v") & F.col(BUCKET).isin(their_codes))
-        fresh = vaccinated_percentage_by_date(deaths.select(*d_cols), vaccinations.select(*v_cols))
-        replace_buckets(fresh.withColumn(BUCKET, bucket_of(F.col("location"), buckets)), result_path)
-
-    _start(both, handle, f"{work}/checkpoint", once)
-    return _read_result(spark, result_path)
+        write_batch(batch, received, batch_id)
+        used = batch.filter(F.col("_src") == "d").select("iso_code", "location").distinct()
+        write_batch(used, codes, batch_id, DataFrame.distinct)
+        known = read_batches(spark, codes, CODES, batch_id + 1).distinct()
+        places = known.join(batch.select("iso_code"), "iso_code", "left_semi").select("location").distinct()
+        their_codes = known.join(places, "location", "left_semi").select("iso_code")
+        rows = read_batches(spark, received, batch.schema, batch_id + 1)
+        deaths = rows.filter(F.col("_src") == "d").join(places, "location", "left_semi")
+        vaccinations = rows.filter(F.col("_src") == "v").join(their_codes, "iso_code", "left_semi")
+        fresh = vaccinated_percentage_by_date(deaths.select(*DEATHS_COLUMNS), vaccinations.select(*VACCINATIONS_COLUMNS))
+        write_batch(fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint")), result, batch_id, lambda r: newest(r, ["location"]))
+
+    checkpoint = f"{work}/checkpoint"
+    _start(both, handle, checkpoint, once)
+    return newest(read_batches(spark, result, schema, finished_batches(spark, checkpoint)), ["location"]).drop(BATCH)

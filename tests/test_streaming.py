@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import epidemic, housing
 from tessera.sources.schemas import EPI_DEATHS, EPI_VACCINATIONS, PARCEL_SALES
-from tessera.streaming import aggregates, incremental
+from tessera.streaming import aggregates, batches, incremental
 from tests.compare import rows_of_spark, same_rows
 
 
@@ -116,7 +116,7 @@ def test_cleaning_restart_counts_nothing_twice(spark, tmp_path):
     assert same_rows(rows_of_spark(counts), rows_of_spark(housing.city_counts(expected)))
 
 
-@pytest.mark.parametrize("stop_at", [0, 1])
+@pytest.mark.parametrize("stop_at", [0, 1, 2, 3])
 @pytest.mark.parametrize("inside", [False, True])
 def test_cleaning_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch, stop_at, inside):
     rows = sale_rows()
@@ -124,20 +124,18 @@ def test_cleaning_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch, sto
     write_files(spark, rows[:5], PARCEL_SALES, src, [5])
     incremental.run_sale_cleaning(spark, src, work, city_counts=True)
     write_files(spark, rows[5:], PARCEL_SALES, src, [3])
-    write, calls = incremental.replace_partitions, []
+    parquet, calls = DataFrameWriter.parquet, []
 
-    def stopping(*args):
-        calls.append(args)
+    def stopping(self, path, *args, **kwargs):
+        calls.append(path)
         if len(calls) == stop_at + 1:
-            if inside:  # the old partitions are gone, the new ones not yet in place
-                df, path, column = args
-                for row in df.select(column).distinct().collect():
-                    df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")
+            if inside:  # the folder is there, but not its rows
+                parquet(self._df.limit(0).write.mode("overwrite"), path)
             raise RuntimeError("stopped by the test")
-        write(*args)
+        parquet(self, path, *args, **kwargs)
 
     with monkeypatch.context() as patched:
-        patched.setattr(incremental, "replace_partitions", stopping)
+        patched.setattr(DataFrameWriter, "parquet", stopping)
         with pytest.raises(Exception, match="stopped by the test"):
             incremental.run_sale_cleaning(spark, src, work, city_counts=True)
     got = incremental.run_sale_cleaning(spark, src, work, city_counts=True)
@@ -146,6 +144,25 @@ def test_cleaning_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch, sto
     assert same_rows(rows_of_spark(incremental.latest_city_counts(spark, work)), rows_of_spark(housing.city_counts(expected)))
 
 
+def test_streams_without_any_file_give_empty_tables(spark, tmp_path):
+    src, work = tmp_path / "src", str(tmp_path / "work")
+    src.mkdir()
+    assert incremental.run_sale_cleaning(spark, str(src), work, city_counts=True).count() == 0
+    assert incremental.latest_city_counts(spark, work).count() == 0
+    assert aggregates.run_global_daily_totals(spark, str(src), str(tmp_path / "ckpt"), str(tmp_path / "out")).count() == 0
+
+
+def test_batches_lie_in_few_folders(spark, tmp_path):
+    path = str(tmp_path / "table")
+    schema = spark.range(0).schema
+    for i in range(11):
+        batches.write_batch(spark.range(10 * i, 10 * i + 2), path, i)
+        rows = batches.read_batches(spark, path, schema, i + 1)
+        assert sorted(r.id for r in rows.collect()) == [10 * b + x for b in range(i + 1) for x in (0, 1)]
+    assert batches.folders(11) == [10, 9, 7]
+    assert max(len(batches.folders(n)) for n in range(100_000)) <= 17
+
+
 def test_rolling_vaccinations_revise_later_dates(spark, tmp_path):
     deaths = [r for r in death_rows() if r[1] is not None]
     base = dt.datetime(2021, 3, 1)
