@@ -1,12 +1,11 @@
-"""Cut passages that already occur earlier in a corpus, by relative Lempel-Ziv parsing.
-
-Every text is parsed against an index of all texts. The index cuts a text into
-blocks at places its own words choose: each window of ``size`` words belongs to
-the smallest hash among its runs of five words, so equal windows always meet in
-the same block of the index, wherever they stand. A factor is a stretch of text
-that the index holds from an earlier place. Where a factor ends, the windows
-across the boundary are looked up one by one, so that a passage stitched
-together from several sources is found too.
+"""Cut passages that already occur earlier in a corpus, by an index of every window of words.
+
+The index cuts a text into blocks at places its own words choose: each window of
+``size`` words belongs to the smallest hash among its runs of five words, so
+equal windows always meet in the same block of the index, wherever they stand.
+Every window is looked up by itself, and neighbours that stand earlier join into
+one stretch. A passage stitched together from several sources is therefore found
+whole, and where a passage has many earlier copies, none of them has to be chosen.
 
 The index is dealt out by block hash. A task sends each distinct block once, so
 a passage that a large share of all documents carries costs one entry per task,
