@@ -119,21 +119,31 @@ def clean(sales: DataFrame) -> DataFrame:
 
 # Audits of the cleaning -----------------------------------------------------
 
-def address_fill_candidates(sales: DataFrame) -> DataFrame:
+def address_fill_candidates(sales: DataFrame, chunk: int = 10_000) -> DataFrame:
     """Each address-less record paired with every other record of its parcel.
 
     The output itself is every such pair, so it grows with the product of a
-    parcel's address-less records and its records; it is meant for previewing
-    small selections.
+    parcel's address-less records and its records. Pairs of one parcel differ
+    only in the donor's address, so they are counted per address and then
+    written out, in pieces of ``chunk`` rows that are dealt over all tasks.
     """
-    a = sales.filter(F.col("property_address").isNull() & F.col("parcel_id").isNotNull()).select(
-        "parcel_id", "property_address", F.col("unique_id").alias("_a_id"))
-    b = sales.filter(F.col("parcel_id").isNotNull()).select(
-        F.col("parcel_id").alias("donor_parcel_id"), F.col("property_address").alias("donor_address"),
-        F.col("unique_id").alias("_b_id"))
-    pairs = a.join(b, (a.parcel_id == b.donor_parcel_id) & (a._a_id != b._b_id))
-    return pairs.select("parcel_id", "property_address", "donor_parcel_id", "donor_address",
-                        F.coalesce("property_address", "donor_address").alias("filled_address"))
+    records = sales.filter(F.col("parcel_id").isNotNull() & F.col("unique_id").isNotNull())
+    needs = (records.filter(F.col("property_address").isNull())
+             .groupBy("parcel_id", "unique_id").agg(F.count(F.lit(1)).alias("_needs")))
+    donors = records.groupBy("parcel_id", "property_address").agg(F.count(F.lit(1)).alias("_donors"))
+    every = (donors.join(needs.groupBy("parcel_id").agg(F.sum("_needs").alias("_needs")), "parcel_id")
+             .select("parcel_id", "property_address", (F.col("_donors") * F.col("_needs")).alias("_pairs")))
+    own = (records.join(needs, ["parcel_id", "unique_id"])
+           .select("parcel_id", "property_address", (-F.col("_needs")).alias("_pairs")))
+    counted = (every.unionByName(own).groupBy("parcel_id", "property_address")
+               .agg(F.sum("_pairs").alias("_pairs")).filter(F.col("_pairs") > 0))
+    pieces = counted.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("_pairs") - 1, F.lit(chunk))))
+    tasks = 4 * sales.sparkSession.sparkContext.defaultParallelism
+    rows = pieces.repartition(tasks).withColumn(
+        "_pair", F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), F.col("_pairs") - F.col("_start")))))
+    return rows.select("parcel_id", F.lit(None).cast("string").alias("property_address"),
+                       F.col("parcel_id").alias("donor_parcel_id"), F.col("property_address").alias("donor_address"),
+                       F.col("property_address").alias("filled_address"))
 
 
 def filled_address_rows(dated: DataFrame) -> DataFrame:

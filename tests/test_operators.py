@@ -1,6 +1,7 @@
 """The domain-free operators: table changes, names, sorting, text dates, staging and empty input."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,7 @@ from tessera.functions.numbers import text_to_double, text_to_int
 from tessera.functions.dates import text_to_date
 from tessera.operators import mutations
 from tessera.operators.analysis import order_by_position
-from tessera.plans import epidemic
+from tessera.plans import epidemic, housing
 from tessera.sources.schemas import EPI_DEATHS
 from tessera.sources.tables import normalize_names, stage
 
@@ -85,3 +86,22 @@ def test_global_totals_on_empty_input(spark):
 def test_counts_with_a_line_break_are_no_numbers(spark):
     rows = spark.createDataFrame([("12\n",), (" 12 ",), ("",)], "t string").select(text_to_int("t"), text_to_double("t")).collect()
     assert [tuple(r) for r in rows] == [(None, None), (12, 12.0), (0, 0.0)]
+
+
+def test_fill_candidates_of_one_parcel_are_spread_over_tasks(spark):
+    """Made-up sales of one parcel; equal rows pair separately, a record never with itself."""
+    address = F.when(F.col("id") % 100 == 0, None).otherwise(F.concat((F.col("id") % 3).cast("string"), F.lit(" A ST")))
+    rows = spark.range(2000).select(F.col("id").alias("unique_id"), F.lit("P1").alias("parcel_id"), address.alias("property_address"))
+    rows = rows.union(rows.where("unique_id in (0, 1)"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = housing.address_fill_candidates(rows)
+        parts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        got = {r.donor_address: r["count"] for r in found.groupBy("donor_address").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    records = [(r.unique_id, r.property_address) for r in rows.collect()]
+    expected = Counter(b for i, a in records if a is None for j, b in records if i != j)
+    assert got == expected
+    assert max(parts) < sum(parts) / 2
