@@ -23,6 +23,7 @@ from tessera.operators.graphs import connected_components
 from tessera.session import stored
 
 _NO_ID = np.iinfo(np.int64).min
+_SLOTS = 1 << 18
 _STEP, _REGISTER = np.uint64(0xD1B54A32D192ED03), np.uint64(0x8CB92BA72F3D8DD7)
 
 
@@ -136,16 +137,72 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return stored(found.mapInArrow(_similar(threshold), pairs.schema), "links")
 
 
-def _groups(shared: DataFrame, sets: DataFrame, threshold: float, small: int = 32) -> DataFrame | None:
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return shingles % np.uint32(_SLOTS)
+
+
+def _count_slots(batches):
+    """How many of the shingles fall in each of a fixed number of slots."""
+    count = np.zeros(_SLOTS, np.int64)
+    for batch in batches:
+        for shingles in batch.column(0).to_pylist():
+            np.add.at(count, _slot(np.frombuffer(shingles, np.uint32)), 1)
+    used = np.flatnonzero(count)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(count[used])], ["slot", "n"])
+
+
+def _rarest(count: np.ndarray, threshold: float):
+    """Texts to their rarest shingles: as many as a similar text cannot lack all of."""
+    def run(batches):
+        for batch in batches:
+            found, places, sizes = [], [], []
+            for shingles in batch.column(2).to_pylist():
+                x = np.frombuffer(shingles, np.uint32)
+                few = len(x) - int(np.ceil(threshold * len(x) - 1e-9)) + 1
+                found.append(x[np.lexsort((x, count[_slot(x)]))[:few]])
+                places.append(np.arange(1, len(found[-1]) + 1))
+                sizes.append(len(x))
+            if found:
+                of = np.repeat(np.arange(len(found)), [len(x) for x in found])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(of)), batch.column(1).take(pa.array(of)), pa.array(np.concatenate(found).astype(np.int64)),
+                     pa.array(np.concatenate(places)), pa.array(np.array(sizes)[of])], ["copy", "root", "shingle", "place", "size"])
+
+    return run
+
+
+def _pairs_between_groups(texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (x, y) of ``texts`` (copy, root) in different groups that can be similar enough.
+
+    If all texts order their shingles alike, two similar ones share one of their
+    first few. The order is by rarity, so common lines make no pairs. Groups are
+    paired before their texts, so copies within a group cost nothing.
+    """
+    texts = stored(texts.join(sets, "copy").select("copy", "root", "shingles"), "undecided")
+    count = np.zeros(_SLOTS, np.int64)
+    slots = texts.select("shingles").mapInArrow(_count_slots, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    count[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+    rare = stored(texts.mapInArrow(_rarest(count, threshold), "copy binary, root binary, shingle bigint, place bigint, size bigint"), "rare")
+    of_groups = rare.select("shingle", "root").distinct()
+    x, y = (rare.select("shingle", F.col("root").alias(f"{c}_root"), F.col("copy").alias(c), F.col("place").alias(f"{c}_place"),
+                        F.col("size").alias(f"{c}_size")) for c in "xy")
+    met = (of_groups.withColumnRenamed("root", "x_root").join(of_groups.withColumnRenamed("root", "y_root"), "shingle")
+           .where("x_root < y_root"))
+    # Of a similar pair's first common shingle on, enough of both texts is left to be shared.
+    left = 1 + F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
+    enough = left + 1e-6 >= threshold / (1 + threshold) * (F.col("x_size") + F.col("y_size"))
+    return met.join(x, ["shingle", "x_root"]).join(y, ["shingle", "y_root"]).where(enough).select("x", "y")
+
+
+def _groups(shared: DataFrame, sets: DataFrame, threshold: float) -> DataFrame | None:
     """Groups (node, root) joined by verified links between different texts that share a band.
 
     In each band, the text that meets most others there and elsewhere stands for
     the rest, so a band costs one comparison per text and not one per pair. Texts
     that it does not link are compared again, between the groups found so far,
-    until a round finds nothing new. At last, bands of up to ``small`` texts
-    compare all that still stand in different groups, which costs less than
-    ``small`` comparisons per text. Two large groups that meet only in larger
-    bands can stay apart if their single link is between texts that stand for neither.
+    until a round finds nothing new. At last, all texts that share a band with
+    another group are compared with every text of other groups that can be
+    similar enough, however many share the band (see ``_pairs_between_groups``).
     """
     met = shared.groupBy("copy").agg(F.sum("n").alias("met"))
     member = stored(shared.select("copy", "band", "n").join(met, "copy"), "bands")
@@ -170,9 +227,9 @@ def _groups(shared: DataFrame, sets: DataFrame, threshold: float, small: int = 3
         if found.isEmpty():
             break
         groups = connected_components(found if groups is None else found.union(groups))
-    left = rooted().where(F.col("n") <= small)
-    x, y = (left.select("band", F.col("copy").alias(c), F.col("root").alias(f"{c}_root")) for c in "xy")
-    found = _links(untried(x.join(y, "band").where("x < y and x_root <> y_root")), sets, threshold)
+    several = rooted().groupBy("band").agg((F.min("root") != F.max("root")).alias("several")).where("several")
+    undecided = rooted().join(several, "band", "left_semi").select("copy", "root").distinct()
+    found = _links(untried(_pairs_between_groups(undecided, sets, threshold)), sets, threshold)
     if found.isEmpty():
         return groups
     return connected_components(found if groups is None else found.union(groups))
@@ -184,8 +241,7 @@ def near_copy_groups(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_
 
     ``copy`` is a digest of the text: equal texts are one group from the start.
     Different texts are linked if the Jaccard similarity of their shingles is at
-    least ``threshold``; groups are the connected components, but for rare links
-    between two large groups (see ``_groups``). A text of
+    least ``threshold``; groups are the connected components. A text of
     fewer than ``size`` words is a single shingle. Null texts and texts without
     words are never copies: each forms a group of its own id. A null id comes
     before all others. With the defaults, two texts at the threshold share a
