@@ -13,6 +13,8 @@ repeated shingles also get the bands of their distinct shingles, all of weight 1
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +25,6 @@ from tessera.operators.graphs import connected_components
 from tessera.session import stored
 
 _NO_ID = np.iinfo(np.int64).min
-_SLOTS = 1 << 18
 _STEP, _REGISTER = np.uint64(0xD1B54A32D192ED03), np.uint64(0x8CB92BA72F3D8DD7)
 
 
@@ -137,61 +138,56 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return stored(found.mapInArrow(_similar(threshold), pairs.schema), "links")
 
 
-def _slot(shingles: np.ndarray) -> np.ndarray:
-    return shingles % np.uint32(_SLOTS)
-
-
-def _count_slots(batches):
-    """How many of the shingles fall in each of a fixed number of slots."""
-    count = np.zeros(_SLOTS, np.int64)
+def _each(batches):
+    """Texts (copy, shingles) to one row for each shingle, with the size of its text."""
     for batch in batches:
-        for shingles in batch.column(0).to_pylist():
-            np.add.at(count, _slot(np.frombuffer(shingles, np.uint32)), 1)
-    used = np.flatnonzero(count)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(count[used])], ["slot", "n"])
-
-
-def _rarest(count: np.ndarray, threshold: float):
-    """Texts to their rarest shingles: as many as a similar text cannot lack all of."""
-    def run(batches):
-        for batch in batches:
-            found, places, sizes = [], [], []
-            for shingles in batch.column(2).to_pylist():
-                x = np.frombuffer(shingles, np.uint32)
-                few = len(x) - int(np.ceil(threshold * len(x) - 1e-9)) + 1
-                found.append(x[np.lexsort((x, count[_slot(x)]))[:few]])
-                places.append(np.arange(1, len(found[-1]) + 1))
-                sizes.append(len(x))
-            if found:
-                of = np.repeat(np.arange(len(found)), [len(x) for x in found])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(of)), batch.column(1).take(pa.array(of)), pa.array(np.concatenate(found).astype(np.int64)),
-                     pa.array(np.concatenate(places)), pa.array(np.array(sizes)[of])], ["copy", "root", "shingle", "place", "size"])
-
-    return run
+        sets = [np.frombuffer(x, np.uint32) for x in batch.column(1).to_pylist()]
+        for start in range(0, len(sets), 256):
+            part = sets[start:start + 256]
+            sizes = np.array([len(x) for x in part])
+            of = np.repeat(np.arange(len(part)), sizes)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(start + of)), pa.array(np.concatenate(part).view(np.int32)),
+                                              pa.array(sizes[of])], ["copy", "shingle", "size"])
 
 
 def _pairs_between_groups(texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """All pairs (x, y) of ``texts`` (copy, root) in different groups that can be similar enough.
 
     If all texts order their shingles alike, two similar ones share one of their
-    first few. The order is by rarity, so common lines make no pairs. Groups are
-    paired before their texts, so copies within a group cost nothing.
+    first few. The order is by the number of groups that have a shingle: those of
+    a single group come first and make no pairs, common lines come last. So only
+    a text that shares most of its shingles with other groups is paired at all,
+    and only with texts of about its size. Groups are paired before their texts,
+    so copies within a group cost nothing.
     """
-    texts = stored(texts.join(sets, "copy").select("copy", "root", "shingles"), "undecided")
-    count = np.zeros(_SLOTS, np.int64)
-    slots = texts.select("shingles").mapInArrow(_count_slots, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    count[slots["slot"].to_numpy()] = slots["n"].to_numpy()
-    rare = stored(texts.mapInArrow(_rarest(count, threshold), "copy binary, root binary, shingle bigint, place bigint, size bigint"), "rare")
-    of_groups = rare.select("shingle", "root").distinct()
-    x, y = (rare.select("shingle", F.col("root").alias(f"{c}_root"), F.col("copy").alias(c), F.col("place").alias(f"{c}_place"),
-                        F.col("size").alias(f"{c}_size")) for c in "xy")
-    met = (of_groups.withColumnRenamed("root", "x_root").join(of_groups.withColumnRenamed("root", "y_root"), "shingle")
-           .where("x_root < y_root"))
-    # Of a similar pair's first common shingle on, enough of both texts is left to be shared.
+    texts = stored(texts.join(sets, "copy").select("copy", "shingles", "root"), "undecided")
+    each = texts.select("copy", "shingles").mapInArrow(_each, "copy binary, shingle int, size bigint")
+    by_group = texts.select("root", "shingles").mapInArrow(_each, "copy binary, shingle int, size bigint")
+    spread = by_group.select("shingle", F.xxhash64("copy").alias("group")).distinct().groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = each.join(spread, "shingle").groupBy("copy", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    # The shingles of a single group fill the first places.
+    alone = F.col("size") - F.size("common")
+    few = F.col("size") - F.ceil(threshold * F.col("size") - 1e-9) + 1
+    first = own.withColumns({"alone": alone, "few": few}).where("few > alone")
+    placed = first.select("copy", "size", "alone", F.posexplode(F.slice("common", F.lit(1), (F.col("few") - F.col("alone")).cast("int"))))
+    rare = stored(placed.join(texts.select("copy", "root"), "copy")
+                  .select("copy", "root", "col.shingle", (F.col("alone") + F.col("pos") + 1).alias("place"), "size"), "rare")
+    # From a similar pair's first common shingle on, enough of both texts is left to be shared. That bounds
+    # its place in the smaller text, and the smaller text's size by its place in the larger one.
+    share = threshold / (1 + threshold)
+    step = lambda size, slack: F.floor(F.log(size) / math.log(1.05) + slack)
+    small = rare.where(F.col("place") <= F.col("size") - F.ceil(2 * share * F.col("size") - 1e-9) + 1).withColumn("step", step(F.col("size"), 0))
+    least = threshold * F.col("size") - 1e-6
+    most = F.least(F.col("size"), (F.col("size") - F.col("place") + 1) / share - F.col("size") + 1e-6)
+    large = rare.where(most >= least).withColumn("step", F.explode(F.sequence(step(least, -1e-6), step(most, 1e-6))))
+    x, y = (rows.select("shingle", "step", *[F.col(c).alias(f"{side}_{c}") for c in ("root", "copy", "place", "size")])
+            for side, rows in (("x", small), ("y", large)))
+    groups = lambda rows, root: rows.select("shingle", "step", root).distinct()
+    met = groups(x, "x_root").join(groups(y, "y_root"), ["shingle", "step"]).where("x_root <> y_root")
     left = 1 + F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
-    enough = left + 1e-6 >= threshold / (1 + threshold) * (F.col("x_size") + F.col("y_size"))
-    return met.join(x, ["shingle", "x_root"]).join(y, ["shingle", "y_root"]).where(enough).select("x", "y")
+    enough = (F.col("x_size") <= F.col("y_size")) & (left + 1e-6 >= share * (F.col("x_size") + F.col("y_size")))
+    return (met.join(x, ["shingle", "step", "x_root"]).join(y, ["shingle", "step", "y_root"]).where(enough)
+            .select(F.col("x_copy").alias("x"), F.col("y_copy").alias("y")))
 
 
 def _groups(shared: DataFrame, sets: DataFrame, threshold: float) -> DataFrame | None:
