@@ -87,7 +87,7 @@ def _counted(cleaned: DataFrame, sign: int) -> DataFrame:
 
 
 def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: bool = True,
-                      city_counts: bool = False) -> DataFrame:
+                      city_counts: bool = False, files_per_batch: int = 1) -> DataFrame:
     """Merge arriving sale records into a cleaned table below ``work``, and return that table.
 
     Besides the received records, the job keeps each parcel's smallest address,
@@ -106,12 +106,17 @@ def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: boo
         write_batch(fills, addresses, batch_id, _smallest)
         before = _smallest(read_batches(spark, addresses, ADDRESSES, batch_id)).withColumnRenamed("_fill", "_old")
         changed = fills.join(before, "parcel_id", "left").filter(F.col("_old").isNull() | (F.col("_fill") < F.col("_old")))
-        rows = read_batches(spark, received, RECEIVED_SALES, batch_id + 1)
-        reopened = rows.filter(F.col("property_address").isNull()).join(changed, "parcel_id", "left_semi")
-        concerned = batch.select(SALE).union(reopened.select(SALE)).distinct()
+        earlier = read_batches(spark, received, RECEIVED_SALES, batch_id)
+        reopened = earlier.filter(F.col("property_address").isNull()).join(changed, "parcel_id", "left_semi").select(SALE)
+        repeated = earlier.select(SALE).join(batch.select(SALE), SALE, "left_semi")
+        # Few earlier sales are concerned. Once their keys are written, Spark knows so and need not shuffle all records.
+        keys = f"{work}/concerned/batch-{batch_id}"
+        reopened.union(repeated).distinct().write.mode("overwrite").parquet(keys)
+        concerned = batch.sparkSession.read.schema(f"{SALE} bigint").parquet(keys)
         known = _smallest(read_batches(spark, addresses, ADDRESSES, batch_id + 1))
         # Cleaning passes unknown columns through, so each record keeps its sale's key.
-        fresh = housing.clean_with_addresses(rows.join(concerned, SALE, "left_semi").select(*RECEIVED_SALES.names), known)
+        rows = earlier.join(concerned, SALE, "left_semi").select(*RECEIVED_SALES.names).union(batch.select(*RECEIVED_SALES.names))
+        fresh = housing.clean_with_addresses(rows, known)
         write_batch(fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint")), cleaned, batch_id, lambda r: newest(r, [SALE]))
         if city_counts:
             now = read_batches(spark, cleaned, schema, batch_id + 1).filter(F.col(BATCH) == batch_id)
@@ -119,7 +124,7 @@ def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: boo
             write_batch(_add_counts(_counted(now, 1).union(_counted(replaced, -1))), counts, batch_id, _add_counts)
 
     checkpoint = f"{work}/checkpoint"
-    _start(read_sales_stream(spark, source_dir), handle, checkpoint, once)
+    _start(read_sales_stream(spark, source_dir, files_per_batch), handle, checkpoint, once)
     return newest(read_batches(spark, cleaned, schema, finished_batches(spark, checkpoint)), [SALE]).drop(SALE, BATCH)
 
 

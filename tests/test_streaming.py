@@ -116,7 +116,7 @@ def test_cleaning_restart_counts_nothing_twice(spark, tmp_path):
     assert same_rows(rows_of_spark(counts), rows_of_spark(housing.city_counts(expected)))
 
 
-@pytest.mark.parametrize("stop_at", [0, 1, 2, 3])
+@pytest.mark.parametrize("stop_at", [0, 1, 2, 3, 4])
 @pytest.mark.parametrize("inside", [False, True])
 def test_cleaning_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch, stop_at, inside):
     rows = sale_rows()
