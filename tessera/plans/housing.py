@@ -90,15 +90,14 @@ def drop_raw_columns(sales: DataFrame) -> DataFrame:
     return drop_columns(sales, RAW_COLUMNS)
 
 
-def clean_with_addresses(sales: DataFrame, smallest_addresses: DataFrame) -> DataFrame:
-    """The whole cleaning, taking each parcel's smallest known address from ``smallest_addresses``.
+def before_dedup_with_addresses(sales: DataFrame, smallest_addresses: DataFrame) -> DataFrame:
+    """As ``before_dedup``, taking each parcel's smallest known address from ``smallest_addresses``.
 
     ``smallest_addresses`` has ``parcel_id`` and ``_fill``; an incremental job
     keeps it across batches instead of recomputing it from every record.
     """
     filled = fill_from(standardize_sale_date(sales), smallest_addresses, "parcel_id", "property_address")
-    return (filled.transform(split_property_address).transform(split_owner_address)
-            .transform(normalize_vacancy).transform(deduplicate_sales).transform(drop_raw_columns))
+    return filled.transform(split_property_address).transform(split_owner_address).transform(normalize_vacancy)
 
 
 def before_recoding(sales: DataFrame) -> DataFrame:

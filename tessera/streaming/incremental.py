@@ -17,6 +17,7 @@ the batch job over all rows received so far.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +28,12 @@ from tessera.operators.cleaning import group_minimum
 from tessera.plans import housing
 from tessera.plans.epidemic import vaccinated_percentage_by_date
 from tessera.sources.schemas import EPI_DEATHS, EPI_VACCINATIONS, PARCEL_SALES
-from tessera.streaming.batches import BATCH, finished_batches, newest, read_batches, write_batch
+from tessera.streaming.batches import BATCH, finished_batches, newest, read_batches, without_replaced, write_batch
 
 SALE = "_sale"
+# These tables hold every row received, so their rows are seldom written again.
+_read = functools.partial(read_batches, fanout=16)
+_write = functools.partial(write_batch, fanout=16)
 
 
 def sale_key() -> Column:
@@ -63,11 +67,14 @@ def read_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 
 RECEIVED_SALES = T.StructType([*PARCEL_SALES.fields, T.StructField(SALE, T.LongType())])
 ADDRESSES = "parcel_id string, _fill string"
+WAITING = f"parcel_id string, {SALE} bigint"
+FILLS = "parcel_id string, _old string, _fill string"
+RECOMPUTED = f"{SALE} bigint, {BATCH} bigint"
 CITY_COUNTS = "city string, sales bigint, property_count bigint"
 
 
 def _cleaned_schema(spark: SparkSession) -> T.StructType:
-    none = housing.clean_with_addresses(spark.createDataFrame([], RECEIVED_SALES), spark.createDataFrame([], ADDRESSES))
+    none = housing.clean(spark.createDataFrame([], RECEIVED_SALES))
     return T.StructType([*none.schema.fields, T.StructField(BATCH, T.LongType())])
 
 
@@ -92,45 +99,67 @@ def run_sale_cleaning(spark: SparkSession, source_dir: str, work: str, once: boo
 
     Besides the received records, the job keeps each parcel's smallest address,
     which the fill gives to its address-less records. A batch recomputes the
-    sales of its own records, and those with address-less records of parcels
-    whose smallest address it changes. With ``city_counts`` it also keeps, per
-    property city, how many sales each batch added and took off.
+    sales that its own records repeat, and those with address-less records of
+    parcels whose smallest address it changes. Its other records are the only
+    ones of their sales: they are cleaned without looking for duplicates, so
+    whole records are shuffled only for the few sales that are recomputed. With
+    ``city_counts`` the job also keeps, per property city, how many sales each
+    batch added and took off.
     """
-    received, addresses, cleaned, counts = (f"{work}/{name}" for name in ("received", "addresses", "cleaned", "city_counts"))
+    received, addresses, waiting, fills, recomputed, cleaned, counts = (
+        f"{work}/{name}" for name in ("received", "addresses", "waiting", "fills", "recomputed", "cleaned", "city_counts"))
     schema = _cleaned_schema(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("bigint")
         batch = batch.withColumn(SALE, sale_key())
-        write_batch(batch, received, batch_id)
-        fills = group_minimum(batch, "parcel_id", "property_address")
-        write_batch(fills, addresses, batch_id, _smallest)
-        before = _smallest(read_batches(spark, addresses, ADDRESSES, batch_id)).withColumnRenamed("_fill", "_old")
-        changed = fills.join(before, "parcel_id", "left").filter(F.col("_old").isNull() | (F.col("_fill") < F.col("_old")))
-        earlier = read_batches(spark, received, RECEIVED_SALES, batch_id)
-        reopened = earlier.filter(F.col("property_address").isNull()).join(changed, "parcel_id", "left_semi").select(SALE)
-        repeated = earlier.select(SALE).join(batch.select(SALE), SALE, "left_semi")
-        # Few earlier sales are concerned. Once their keys are written, Spark knows so and need not shuffle all records.
-        keys = f"{work}/concerned/batch-{batch_id}"
-        reopened.union(repeated).distinct().write.mode("overwrite").parquet(keys)
-        concerned = batch.sparkSession.read.schema(f"{SALE} bigint").parquet(keys)
-        known = _smallest(read_batches(spark, addresses, ADDRESSES, batch_id + 1))
+        _write(batch, received, batch_id)
+        _write(group_minimum(batch, "parcel_id", "property_address"), addresses, batch_id, _smallest)
+        earlier = _read(spark, received, RECEIVED_SALES, batch_id)
+
+        # Address-less records are few. Once they and what fills them are written, Spark knows so and need not shuffle the rest.
+        needs = F.col("property_address").isNull() & F.col("parcel_id").isNotNull()
+        _write(batch.filter(needs).select("parcel_id", SALE), waiting, batch_id)
+        parcels = _read(spark, waiting, WAITING, batch_id + 1).select("parcel_id")
+        before = _read(spark, addresses, ADDRESSES, batch_id).select("parcel_id", F.col("_fill").alias("_old"), "_fill")
+        added = (batch.filter(F.col("property_address").isNotNull())
+                 .select("parcel_id", F.lit(None).cast("string").alias("_old"), F.col("property_address").alias("_fill")))
+        (before.union(added).join(parcels, "parcel_id", "left_semi").groupBy("parcel_id")
+         .agg(F.min("_old").alias("_old"), F.min("_fill").alias("_fill"))
+         .write.mode("overwrite").parquet(f"{fills}/batch-{batch_id}"))
+        known = spark.read.schema(FILLS).parquet(f"{fills}/batch-{batch_id}")
+        changed = known.filter(F.col("_old").isNull() | (F.col("_fill") < F.col("_old")))
+        reopened = _read(spark, waiting, WAITING, batch_id).join(changed, "parcel_id", "left_semi").select(SALE)
+
+        keys = earlier.select(SALE, F.lit(0).alias("_new")).union(batch.select(SALE, F.lit(1).alias("_new")))
+        repeated = (keys.groupBy(SALE).agg(F.count(F.lit(1)).alias("_records"), F.max("_new").alias("_new"))
+                    .filter((F.col("_records") > 1) & (F.col("_new") == 1)).select(SALE))
+        _write(reopened.union(repeated).distinct().withColumn(BATCH, number), recomputed, batch_id)
+        concerned = _read(spark, recomputed, RECOMPUTED, batch_id + 1).filter(F.col(BATCH) == batch_id).select(SALE)
+
         # Cleaning passes unknown columns through, so each record keeps its sale's key.
-        rows = earlier.join(concerned, SALE, "left_semi").select(*RECEIVED_SALES.names).union(batch.select(*RECEIVED_SALES.names))
-        fresh = housing.clean_with_addresses(rows, known)
-        write_batch(fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint")), cleaned, batch_id, lambda r: newest(r, [SALE]))
+        names = RECEIVED_SALES.names
+        several = earlier.select(*names).union(batch.select(*names)).join(concerned, SALE, "left_semi").select(*names)
+        single = batch.join(concerned, SALE, "left_anti").select(*names)
+        fresh = (housing.deduplicate_sales(housing.before_dedup_with_addresses(several, known))
+                 .unionByName(housing.before_dedup_with_addresses(single, known)).transform(housing.drop_raw_columns))
+        _write(fresh.withColumn(BATCH, number), cleaned, batch_id, lambda r: without_replaced(
+            r, _read(spark, recomputed, RECOMPUTED, batch_id + 1), SALE))
         if city_counts:
-            now = read_batches(spark, cleaned, schema, batch_id + 1).filter(F.col(BATCH) == batch_id)
-            replaced = newest(read_batches(spark, cleaned, schema, batch_id).join(now.select(SALE), SALE, "left_semi"), [SALE])
-            write_batch(_add_counts(_counted(now, 1).union(_counted(replaced, -1))), counts, batch_id, _add_counts)
+            now = _read(spark, cleaned, schema, batch_id + 1).filter(F.col(BATCH) == batch_id)
+            replaced = newest(_read(spark, cleaned, schema, batch_id).join(concerned, SALE, "left_semi"), [SALE])
+            _write(_add_counts(_counted(now, 1).union(_counted(replaced, -1))), counts, batch_id, _add_counts)
 
     checkpoint = f"{work}/checkpoint"
     _start(read_sales_stream(spark, source_dir, files_per_batch), handle, checkpoint, once)
-    return newest(read_batches(spark, cleaned, schema, finished_batches(spark, checkpoint)), [SALE]).drop(SALE, BATCH)
+    done = finished_batches(spark, checkpoint)
+    current = without_replaced(_read(spark, cleaned, schema, done), _read(spark, recomputed, RECOMPUTED, done), SALE)
+    return current.drop(SALE, BATCH)
 
 
 def latest_city_counts(spark: SparkSession, work: str) -> DataFrame:
     """Sales per property city, from what the batches added and took off."""
-    added = read_batches(spark, f"{work}/city_counts", CITY_COUNTS, finished_batches(spark, f"{work}/checkpoint"))
+    added = _read(spark, f"{work}/city_counts", CITY_COUNTS, finished_batches(spark, f"{work}/checkpoint"))
     return _add_counts(added).filter(F.col("sales") > 0).select("city", "property_count")
 
 

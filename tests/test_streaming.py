@@ -103,6 +103,17 @@ def test_incremental_cleaning_equals_full_cleaning(spark, tmp_path, sizes):
     assert same_rows(rows_of_spark(counts), rows_of_spark(housing.city_counts(expected)))
 
 
+def test_cleaning_writes_each_record_once_in_few_batches(spark, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    # Made-up sales of different parcels, and one record that repeats the first.
+    one = sale_rows()[1]
+    rows = [(i, f"P{i}", *one[2:]) for i in range(7)] + [(7, "P0", *one[2:])]
+    write_files(spark, rows, PARCEL_SALES, src, [2] * 4)
+    assert incremental.run_sale_cleaning(spark, src, work).count() == 7
+    for table, written in (("received", 8), ("cleaned", 8)):
+        assert spark.read.parquet(*[f"{work}/{table}/batch-{i}" for i in range(4)]).count() == written
+
+
 def test_cleaning_restart_counts_nothing_twice(spark, tmp_path):
     rows = sale_rows()
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
@@ -116,7 +127,7 @@ def test_cleaning_restart_counts_nothing_twice(spark, tmp_path):
     assert same_rows(rows_of_spark(counts), rows_of_spark(housing.city_counts(expected)))
 
 
-@pytest.mark.parametrize("stop_at", [0, 1, 2, 3, 4])
+@pytest.mark.parametrize("stop_at", [0, 1, 2, 3, 4, 5, 6])
 @pytest.mark.parametrize("inside", [False, True])
 def test_cleaning_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch, stop_at, inside):
     rows = sale_rows()
@@ -163,6 +174,15 @@ def test_batches_lie_in_few_folders(spark, tmp_path):
     assert max(len(batches.folders(n)) for n in range(100_000)) <= 17
 
 
+def test_a_larger_fanout_holds_every_batch_once(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for i in range(11):
+        batches.write_batch(spark.range(i, i + 1), path, i, fanout=3)
+        rows = batches.read_batches(spark, path, "id bigint", i + 1, fanout=3)
+        assert sorted(r.id for r in rows.collect()) == list(range(i + 1))
+    assert batches.folders(11, 3) == [10, 9, 8]
+
+
 def test_rolling_vaccinations_revise_later_dates(spark, tmp_path):
     deaths = [r for r in death_rows() if r[1] is not None]
     base = dt.datetime(2021, 3, 1)
