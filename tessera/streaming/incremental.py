@@ -168,6 +168,7 @@ def latest_city_counts(spark: SparkSession, work: str) -> DataFrame:
 DEATHS_COLUMNS = ["iso_code", "continent", "location", "date", "population", "total_deaths"]
 VACCINATIONS_COLUMNS = ["iso_code", "continent", "location", "date", "new_vaccinations", "total_vaccinations"]
 CODES = "iso_code string, location string"
+PLACES = f"location string, {BATCH} bigint"
 
 
 def run_rolling_vaccinations(spark: SparkSession, deaths_dir: str, vaccinations_dir: str,
@@ -176,30 +177,36 @@ def run_rolling_vaccinations(spark: SparkSession, deaths_dir: str, vaccinations_
 
     A location's total runs over all its area codes, and ``<work>/codes`` says
     which they are. A late report of either kind recomputes the locations that
-    use its code, revising the running totals of their later dates.
+    use its code, revising the running totals of their later dates, and
+    ``<work>/places`` lists these locations by batch.
     """
     d = (spark.readStream.schema(EPI_DEATHS).option("maxFilesPerTrigger", files_per_batch)
          .parquet(deaths_dir).select(*DEATHS_COLUMNS).withColumn("_src", F.lit("d")))
     v = (spark.readStream.schema(EPI_VACCINATIONS).option("maxFilesPerTrigger", files_per_batch)
          .parquet(vaccinations_dir).select(*VACCINATIONS_COLUMNS).withColumn("_src", F.lit("v")))
     both = d.unionByName(v, allowMissingColumns=True)
-    received, codes, result = f"{work}/received", f"{work}/codes", f"{work}/result"
+    received, codes, recomputed, result = (f"{work}/{name}" for name in ("received", "codes", "places", "result"))
     none = [spark.createDataFrame([], s) for s in (EPI_DEATHS, EPI_VACCINATIONS)]
     schema = T.StructType([*vaccinated_percentage_by_date(*none).schema.fields, T.StructField(BATCH, T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, received, batch_id)
+        number = F.lit(batch_id).cast("bigint")
+        _write(batch, received, batch_id)
         used = batch.filter(F.col("_src") == "d").select("iso_code", "location").distinct()
-        write_batch(used, codes, batch_id, DataFrame.distinct)
-        known = read_batches(spark, codes, CODES, batch_id + 1).distinct()
-        places = known.join(batch.select("iso_code"), "iso_code", "left_semi").select("location").distinct()
+        _write(used, codes, batch_id, DataFrame.distinct)
+        known = _read(spark, codes, CODES, batch_id + 1).distinct()
+        used_now = known.join(batch.select("iso_code"), "iso_code", "left_semi").select("location").distinct()
+        _write(used_now.withColumn(BATCH, number), recomputed, batch_id)
+        places = _read(spark, recomputed, PLACES, batch_id + 1).filter(F.col(BATCH) == batch_id).select("location")
         their_codes = known.join(places, "location", "left_semi").select("iso_code")
-        rows = read_batches(spark, received, batch.schema, batch_id + 1)
+        rows = _read(spark, received, batch.schema, batch_id + 1)
         deaths = rows.filter(F.col("_src") == "d").join(places, "location", "left_semi")
         vaccinations = rows.filter(F.col("_src") == "v").join(their_codes, "iso_code", "left_semi")
         fresh = vaccinated_percentage_by_date(deaths.select(*DEATHS_COLUMNS), vaccinations.select(*VACCINATIONS_COLUMNS))
-        write_batch(fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint")), result, batch_id, lambda r: newest(r, ["location"]))
+        _write(fresh.withColumn(BATCH, number), result, batch_id, lambda r: without_replaced(
+            r, _read(spark, recomputed, PLACES, batch_id + 1), "location"))
 
     checkpoint = f"{work}/checkpoint"
     _start(both, handle, checkpoint, once)
-    return newest(read_batches(spark, result, schema, finished_batches(spark, checkpoint)), ["location"]).drop(BATCH)
+    done = finished_batches(spark, checkpoint)
+    return without_replaced(_read(spark, result, schema, done), _read(spark, recomputed, PLACES, done), "location").drop(BATCH)

@@ -199,6 +199,9 @@ def test_rolling_vaccinations_revise_later_dates(spark, tmp_path):
                                                       spark.createDataFrame(vacc, EPI_VACCINATIONS))
     assert same_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected))
     assert got.filter(F.col("cumulative_vaccinations") >= 50).count() > 0
+    batches_run = batches.finished_batches(spark, f"{work}/checkpoint")
+    received = spark.read.parquet(*[f"{work}/received/batch-{i}" for i in range(batches_run)])
+    assert batches_run > 1 and received.count() == len(deaths) + len(vacc)  # no report is written again
 
 
 def test_rolling_vaccinations_of_a_location_with_two_codes(spark, tmp_path):
